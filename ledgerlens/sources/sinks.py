@@ -53,3 +53,9 @@ def latest_per_key(df: DataFrame, key: list[str], columns: list[str]) -> DataFra
     """
     latest = df.groupBy(*key).agg(F.max_by(F.struct(*columns), BATCH_COLUMN).alias("_l"))
     return latest.select(*key, *[F.col(f"_l.{c}").alias(c) for c in columns])
+
+
+def create_batch_table(spark: SparkSession, path: str, schema) -> None:
+    """Create an empty batch-keyed table at ``path`` so readers find it before the first write."""
+    empty = spark.createDataFrame([], schema).withColumn(BATCH_COLUMN, F.lit(0).cast("long"))
+    empty.write.mode("append").partitionBy(BATCH_COLUMN).parquet(path)
