@@ -9,7 +9,7 @@ m AS (SELECT *, CAST(year("timestamp") AS INTEGER) AS year, CAST(month("timestam
 d AS (SELECT sender_account_id, year, month, device_type, count(*) AS uses
       FROM m WHERE device_type IS NOT NULL GROUP BY ALL),
 top AS (SELECT sender_account_id, year, month,
-               first(device_type ORDER BY uses DESC, device_type COLLATE binary) AS primary_device
+               first(device_type ORDER BY uses DESC, device_type) AS primary_device
         FROM d GROUP BY ALL)
 SELECT m.sender_account_id, m.year, m.month,
        CAST(count(*) AS BIGINT) AS monthly_transactions,

@@ -82,9 +82,9 @@ def make_state_function(max_count: int, max_amount: Decimal, cooldown: timedelta
                     for d, n, c, x in zip(days, counts, cents, detected)}
         else:
             book, last_alert = {}, None
-        if lateness_us is not None:
-            watermark = state.getCurrentWatermarkMs() * 1000
-            batch = batch[batch["ts_us"] >= watermark - lateness_us] if watermark > 0 else batch
+        watermark_us = state.getCurrentWatermarkMs() * 1000 if lateness_us is not None else 0
+        if watermark_us > 0:
+            batch = batch[batch["ts_us"] >= watermark_us]
         batch = batch.sort_values(["ts_us", "tid"], kind="stable")
         out = []
         changed = []
@@ -113,9 +113,9 @@ def make_state_function(max_count: int, max_amount: Decimal, cooldown: timedelta
         for day in changed:
             n, c, _ = book[day]
             out.append(("activity", account, day, n, c, bool(n > max_count or c > limit_cents), None))
-        if lateness_us is not None and state.getCurrentWatermarkMs() > 0:
-            horizon_day = (state.getCurrentWatermarkMs() * 1000 - lateness_us) // _DAY_US
-            book = {d: v for d, v in book.items() if d >= horizon_day}
+        if watermark_us > 0:
+            # A day whose end the watermark has passed can get no more rows.
+            book = {d: v for d, v in book.items() if (d + 1) * _DAY_US > watermark_us}
         ordered = sorted(book)
         state.update((ordered, [book[d][0] for d in ordered], [book[d][1] for d in ordered],
                       [book[d][2] for d in ordered], last_alert))
@@ -131,8 +131,9 @@ def monitor_events(tx: DataFrame, max_count: int = DEFAULT_MAX_COUNT,
     """The monitor's event stream (activity, detection and alert rows) over valid transactions."""
     rows = monitor_input(tx)
     if lateness is not None:
+        # The watermark column stays in the input so the operator can read the watermark.
         rows = rows.withColumn("event_time", F.timestamp_micros("ts_us")).withWatermark(
-            "event_time", f"{int(lateness.total_seconds())} seconds").drop("event_time")
+            "event_time", f"{int(lateness.total_seconds())} seconds")
     fn = make_state_function(max_count, max_amount, cooldown, memory, lateness)
     return rows.groupBy("sender_account_id").applyInPandasWithState(
         fn, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)

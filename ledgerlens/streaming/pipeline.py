@@ -117,7 +117,7 @@ def read_latest_totals(spark: SparkSession, path: str, flag: bool = False) -> Da
     """Each account-day's latest totals (and flag) from an upserted totals table."""
     schema = ACTIVITY_SCHEMA if flag else TOTALS_SCHEMA
     values = [c for c in schema.fieldNames() if c not in fraud.DAY_KEY]
-    return latest_per_key(read_batches(spark, path), fraud.DAY_KEY, values)
+    return latest_per_key(read_batches(spark, path, schema), fraud.DAY_KEY, values)
 
 
 def monitor_tables(folder: str) -> dict[str, str]:
@@ -161,11 +161,13 @@ def read_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_detections(spark: SparkSession, folder: str) -> DataFrame:
-    return read_batches(spark, monitor_tables(folder)["detections"]).select(*DETECTION_SCHEMA.fieldNames())
+    return read_batches(spark, monitor_tables(folder)["detections"], DETECTION_SCHEMA).select(
+        *DETECTION_SCHEMA.fieldNames())
 
 
 def read_outbox(spark: SparkSession, folder: str) -> DataFrame:
-    return read_batches(spark, monitor_tables(folder)["outbox"]).select(*ALERT_SCHEMA.fieldNames())
+    return read_batches(spark, monitor_tables(folder)["outbox"], ALERT_SCHEMA).select(
+        *ALERT_SCHEMA.fieldNames())
 
 
 def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
