@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# Passed as ``broadcast_bytes``: the side was measured by the caller and fits.
+BROADCAST = -1
 
 _FIXED_WIDTH = {
     T.LongType: 8, T.IntegerType: 4, T.DoubleType: 8, T.TimestampType: 8, T.DateType: 4,
@@ -46,13 +48,25 @@ def broadcast_if_small(df: DataFrame, max_bytes: int | None = DEFAULT_BROADCAST_
     """``broadcast(df)`` when its measured size is within ``max_bytes``.
 
     ``max_bytes=None`` or ``0`` skips the measurement and leaves the choice to
-    Spark's own size statistics and adaptive execution.
+    Spark's own size statistics and adaptive execution. ``BROADCAST`` marks a
+    side whose size the caller has already measured and found small.
     """
+    if max_bytes == BROADCAST:
+        return F.broadcast(df)
     if not max_bytes:
         return df
     return F.broadcast(df) if measured_bytes(df) <= max_bytes else df
 
 
+def broadcast_decision(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> int | None:
+    """Measure ``df`` once and return the ``broadcast_bytes`` to pass on.
+
+    ``BROADCAST`` when it fits, else ``None`` (shuffle join, adaptive execution
+    may still switch at run time), so several joins share one measurement.
+    """
+    return BROADCAST if measured_bytes(df) <= max_bytes else None
+
+
 def account_owners(accounts: DataFrame, customers: DataFrame,
                    broadcast_bytes: int | None = DEFAULT_BROADCAST_BYTES,
                    customer_columns: tuple[str, ...] = ("full_name",)) -> DataFrame:

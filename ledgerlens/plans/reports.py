@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,32 +147,41 @@ def build_reports(tx: DataFrame, accounts: DataFrame, customers: DataFrame,
     }
 
 
+def _write_with_retry(df: DataFrame, table: str, retries: int, delay: float, **sink) -> str:
+    for attempt in range(retries + 1):
+        try:
+            write_report(df, table, **sink)
+            return table
+        except Exception:
+            if attempt == retries:
+                raise
+            time.sleep(delay)
+    return table
+
+
 def refresh_reports(tx: DataFrame, accounts: DataFrame, customers: DataFrame, *,
                     folder: str | None = None, jdbc_url: str | None = None,
                     jdbc_options: dict | None = None, retries: int = 1,
-                    retry_delay_seconds: float = 0.6) -> list[tuple[str, int]]:
+                    retry_delay_seconds: float = 0.6, parallelism: int = 4) -> list[str]:
     """Recompute all nine reports from full history and replace each report table.
 
-    The dimension counts run first, as a readability check. Each report is
-    written, then counted back from the written table; a failing report is
-    retried ``retries`` times before the refresh fails.
+    The dimension counts run first, as a readability check, and the joined
+    dimensions are measured once to decide broadcast for every report. The
+    reports are independent jobs, so up to ``parallelism`` are written at
+    once and share the cluster. A failing report is retried ``retries``
+    times; if it still fails, the refresh fails.
     """
     counts = table_counts(accounts, customers).collect()
     if len(counts) != 2:
         raise RuntimeError("dimension tables are not readable")
-    written = []
-    for name, df in build_reports(tx, accounts, customers).items():
-        table = REPORT_TABLES[name]
-        for attempt in range(retries + 1):
-            try:
-                write_report(df, table, jdbc_url=jdbc_url, folder=folder, options=jdbc_options)
-                break
-            except Exception:
-                if attempt == retries:
-                    raise
-                time.sleep(retry_delay_seconds)
-        written.append(table)
-    return written
+    owners = joins.account_owners(accounts, customers, customer_columns=joins.ENRICHED_CUSTOMER_COLUMNS)
+    decision = joins.broadcast_decision(owners)
+    built = build_reports(tx, accounts, customers, broadcast_bytes=decision)
+    sink = {"jdbc_url": jdbc_url, "folder": folder, "options": jdbc_options}
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [pool.submit(_write_with_retry, df, REPORT_TABLES[name], retries,
+                               retry_delay_seconds, **sink) for name, df in built.items()]
+        return [f.result() for f in futures]
 
 
 def refresh_daily_reports(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.scalars import iso_timestamp, zero_as_null
-from ledgerlens.sources.schemas import (LEDGER_COLUMNS, MONEY, MONEY_COLUMNS, REQUIRED_COLUMNS,
-                                        WIRE_SCHEMA)
+from ledgerlens.sources.schemas import LEDGER_COLUMNS, MONEY, MONEY_COLUMNS, REQUIRED_COLUMNS
 
 TOPIC_KEY = ["kafka_partition", "kafka_offset"]
 
@@ -24,30 +23,35 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def typed_field(wire: Column, name: str) -> Column:
-    """One typed ledger column from a struct of wire text fields.
+def typed_field(text: Column, name: str) -> Column:
+    """One typed ledger column from the field's JSON text.
 
     Money is rounded half up to cents; text that is not a number, or a value
     with more than 8 integer digits, becomes NULL. Timestamps honour a zone
     offset, read zone-less text in the session zone (UTC for the jobs) and take
     a date alone as midnight; unreadable text becomes NULL.
     """
-    field = wire[name]
     if name == "timestamp":
-        return field.try_cast("timestamp").alias(name)
+        return text.try_cast("timestamp").alias(name)
     if name in MONEY_COLUMNS:
-        return field.try_cast(MONEY).alias(name)
-    return field.alias(name)
+        return text.try_cast(MONEY).alias(name)
+    return text.alias(name)
 
 
-def typed_fields(wire: Column) -> list[Column]:
-    """All 13 typed ledger columns, in ledger order."""
-    return [typed_field(wire, name) for name in LEDGER_COLUMNS]
+def typed_fields() -> list[Column]:
+    """All 13 typed ledger columns from the wire text columns, in ledger order."""
+    return [typed_field(F.col(name), name) for name in LEDGER_COLUMNS]
 
 
-def parse_payload(value: Column) -> Column:
-    """Parse the payload into a struct of the 13 fields, all as text."""
-    return F.from_json(payload_text(value), WIRE_SCHEMA, {"mode": "PERMISSIVE"})
+def wire_fields(text: Column) -> Column:
+    """The 13 fields of a JSON object as text columns named after them.
+
+    ``json_tuple`` parses each payload once and yields a field's literal JSON
+    text: a number keeps its spelling (``7`` becomes ``"7"``), a string its
+    unescaped value, JSON null or a missing field NULL. A payload that is not
+    one JSON object yields NULL for every field. Field names match exactly.
+    """
+    return F.json_tuple(text, *LEDGER_COLUMNS).alias(*LEDGER_COLUMNS)
 
 
 def parse_messages(raw: DataFrame) -> DataFrame:
@@ -57,8 +61,8 @@ def parse_messages(raw: DataFrame) -> DataFrame:
     ``value``. The output keeps the two position columns, the 13 ledger
     fields and the UTC ``transaction_date``.
     """
-    wire = raw.select(*TOPIC_KEY, parse_payload(F.col("value")).alias("w"))
-    typed = wire.select(*TOPIC_KEY, *typed_fields(F.col("w")))
+    wire = raw.select(*TOPIC_KEY, wire_fields(payload_text(F.col("value"))))
+    typed = wire.select(*TOPIC_KEY, *typed_fields())
     return typed.withColumn("transaction_date", F.to_date("timestamp"))
 
 
@@ -93,9 +97,10 @@ def rejected_messages(raw: DataFrame) -> DataFrame:
     Together with ``valid_transactions`` this partitions the topic.
     """
     wire = raw.select(*TOPIC_KEY, payload_text(F.col("value")).alias("payload"))
-    wire = wire.withColumn("w", F.from_json("payload", WIRE_SCHEMA, {"mode": "PERMISSIVE"}))
+    wire = wire.select(*TOPIC_KEY, "payload", F.json_tuple("payload", *REQUIRED_COLUMNS).alias(
+        *REQUIRED_COLUMNS))
     checks = wire.select(*TOPIC_KEY, "payload",
-                         *[typed_field(F.col("w"), name) for name in REQUIRED_COLUMNS])
+                         *[typed_field(F.col(name), name) for name in REQUIRED_COLUMNS])
     return (checks.withColumn("reason", rejection_reason())
             .where(F.col("reason").isNotNull())
             .select(*TOPIC_KEY, "reason", "payload"))
@@ -122,5 +127,5 @@ def encode_messages(tx: DataFrame, zero_money_as_null: bool = True) -> DataFrame
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Typed ledger columns plus ``transaction_date`` from text messages."""
-    wire = messages.select(F.from_json(F.col("value").cast("string"), WIRE_SCHEMA).alias("w"))
-    return wire.select(*typed_fields(F.col("w"))).withColumn("transaction_date", F.to_date("timestamp"))
+    wire = messages.select(wire_fields(F.col("value").cast("string")))
+    return wire.select(*typed_fields()).withColumn("transaction_date", F.to_date("timestamp"))
