@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each deterministic job returns.
+"""Expected-result SQL (DuckDB dialect) stating what each deterministic job returns.
 
 Each ``<job>.sql`` file runs over views named after the input tables
 (``bank_transactions``, ``bank_accounts``, ``bank_customers``,
@@ -12,8 +12,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """Job name -> reference SQL text."""
+def expected_sql() -> dict[str, str]:
+    """Job name -> expected-result SQL text."""
     folder = resources.files(__name__)
     return {p.name.removesuffix(".sql"): p.read_text(encoding="utf-8")
             for p in sorted(folder.iterdir(), key=lambda p: p.name) if p.name.endswith(".sql")}
