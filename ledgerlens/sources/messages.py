@@ -111,8 +111,8 @@ def encode_messages(tx: DataFrame, zero_money_as_null: bool = True) -> DataFrame
 
     Every field is written, NULL as an explicit null. The timestamp is ISO
     text in UTC without a zone, with microseconds only when they are not zero.
-    Money is a JSON number; zero money is written as null by default, as the
-    original feed does, so such rows are lost on ingest.
+    Money is a JSON number; zero money is written as null by default
+    (``zero_money_as_null``), so a zero-amount row is lost on ingest.
     """
     fields = []
     for name in LEDGER_COLUMNS:
