@@ -85,20 +85,28 @@ def make_state_function(max_count: int, max_amount: Decimal, cooldown: timedelta
         watermark_us = state.getCurrentWatermarkMs() * 1000 if lateness_us is not None else 0
         if watermark_us > 0:
             batch = batch[batch["ts_us"] >= watermark_us]
-        batch = batch.sort_values(["ts_us", "tid"], kind="stable")
+        # One sort orders the account's rows by day, then event time, then id.
+        days = batch["day"].to_numpy(dtype=np.int64)
+        times = batch["ts_us"].to_numpy(dtype=np.int64)
+        amounts = batch["cents"].to_numpy(dtype=np.int64)
+        ids = pd.factorize(batch["tid"], sort=True)[0]
+        order = np.lexsort((ids, times, days))
+        days, times, amounts = days[order], times[order], amounts[order]
+        starts = np.flatnonzero(np.r_[True, days[1:] != days[:-1]]) if len(days) else np.empty(0, int)
+        ends = np.r_[starts[1:], len(days)].astype(int) if len(days) else starts
         out = []
         changed = []
-        for day, rows in batch.groupby("day", sort=False):
-            day = int(day)
+        for lo, hi in zip(starts.tolist(), ends.tolist()):
+            day = int(days[lo])
             n0, c0, done = book.get(day, [0, 0, False])
-            run_n = n0 + np.arange(1, len(rows) + 1, dtype=np.int64)
-            run_c = c0 + np.cumsum(rows["cents"].to_numpy(dtype=np.int64))
+            run_n = n0 + np.arange(1, hi - lo + 1, dtype=np.int64)
+            run_c = c0 + np.cumsum(amounts[lo:hi])
             if not done:
                 hit = np.flatnonzero((run_n > max_count) | (run_c > limit_cents))
                 if hit.size:
                     i = int(hit[0])
-                    at = int(rows["ts_us"].iloc[i])
-                    out.append(("detection", account, day, int(run_n[i]), int(run_c[i]), True, at))
+                    out.append(("detection", account, day, int(run_n[i]), int(run_c[i]), True,
+                                int(times[lo + i])))
                     done = True
             book[day] = [int(run_n[-1]), int(run_c[-1]), done]
             changed.append(day)
