@@ -8,10 +8,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.functions import broadcast
 
 from ledgerlens.session import fresh_folder
 
 CHUNK_BYTES = 4 << 20
+#: Rows of ids that may be broadcast, about 100 MB in each executor.
+BROADCAST_IDS = 5_000_000
 
 
 def without(df: DataFrame, names: list[str]) -> DataFrame:
@@ -63,3 +66,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     folder = fresh_folder(spark, purpose)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def sent_if_small(ids: DataFrame) -> DataFrame:
+    """Mark a stored list of ids for broadcast if it is short enough.
+
+    Texts joined with it then stay where they are; a longer list is joined by a shuffle.
+    """
+    return broadcast(ids) if ids.count() <= BROADCAST_IDS else ids

@@ -18,10 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlens.llm.components import components
-from ledgerlens.llm.frames import chunks, stored
+from ledgerlens.llm.frames import chunks, sent_if_small, stored
 from ledgerlens.llm.words import grams, mix, words
 
 #: 40 bands of 6: a pair at similarity 0.8 misses every bucket with probability 5e-6.
@@ -169,7 +168,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     shapes = (members.groupBy("family").agg(F.sum("n").alias("total"), F.count("*").alias("members"))
               .select("family", F.ceil(F.col("total") / block_shingles).alias("blocks")))
     texts = (docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-             .join(members.select("id").distinct(), "id", "left_semi"))
+             .join(sent_if_small(members.select("id").distinct()), "id", "left_semi"))
     sets = stored(_sets(texts, shingle_words), "shingles")
 
     placed = members.join(shapes, "family").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
