@@ -38,7 +38,9 @@ HEADER = struct.Struct("<6q")
 #: Ids after which a writer starts its next file.
 FILE_IDS = 4_000_000
 #: Encoded words that a Python worker remembers before it starts afresh.
-REMEMBERED = 700_000
+REMEMBERED = 1_500_000
+#: Marks that are encoded apart from a letter before them when a word ends with one.
+ENDINGS = ".,;:!?"
 
 
 class EliasFano(NamedTuple):
@@ -147,8 +149,24 @@ class WordEncoder:
         by_word = split.get("pre_tokenizer") or {}
         self.by_word = (by_word.get("type") == "ByteLevel" and by_word.get("use_regex", True)
                         and not by_word.get("add_prefix_space") and not split.get("normalizer"))
+        if self.by_word:  # each character of a byte-level token stands for one byte
+            self.sizes = np.array([len(self.library.id_to_token(i) or "")
+                                   for i in range(self.library.get_vocab_size())])
+        self.endings = dict(zip(ENDINGS, self._encode(list(ENDINGS)), strict=True))
         self.known: dict[str, bytes | None] = {}
 
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Encode words that each follow a space as one text, and cut its ids by their bytes."""
+        for begin in range(0, len(words), 2000):
+            part = words[begin:begin + 2000]
+            ids = np.frombuffer(self._encode([" " + " ".join(part)])[0], f"<u{self.width}")
+            ends = np.cumsum([len(word.encode()) + 1 for word in part])
+            cuts = np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1
+            data, at = ids.tobytes(), 0
+            for cut in (cuts * self.width).tolist():
+                yield data[at:cut]
+                at = cut
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, dtype=f"<u{self.width}").tobytes()
                 for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
@@ -159,10 +177,16 @@ class WordEncoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         split = [("\0" + text).split(" ") for text in texts]  # the mark: no space comes before the first word
-        new = list(set().union(*split).difference(self.known))
-        plain = [word[1:] if word[:1] == "\0" else " " + word for word in new]
-        self.known.update(zip(new, self._encode(plain), strict=True))
-        self.known.update((word, None) for word in new if word.strip() != word or word in ("", "\0"))
+        new = set().union(*split).difference(self.known)
+        first = [word for word in new if word[:1] == "\0"]
+        spaced = [word for word in new if not word or word[0].isspace() or word[-1].isspace()]
+        new = new.difference(first, spaced)
+        ended = [word for word in new if word[-1] in ENDINGS and word[-2:-1].isalpha()]
+        new = list({word[:-1] for word in ended}.difference(self.known).union(new).difference(ended))
+        self.known.update(zip(first, self._encode([word[1:] for word in first]), strict=True))
+        self.known.update(zip(new, self._encode_words(new), strict=True))
+        self.known.update((word, self.known[word[:-1]] + self.endings[word[-1]]) for word in ended)
+        self.known.update(dict.fromkeys([*spaced, *(word for word in first if word.strip() in ("\0", "") or word[-1].isspace())]))
         return [self._joined(text, words) for text, words in zip(texts, split, strict=True)]
 
     def _joined(self, text: str, words: list[str]) -> bytes:
