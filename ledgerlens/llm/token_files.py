@@ -37,8 +37,8 @@ MAGIC = b"TOKEF001"
 HEADER = struct.Struct("<6q")
 #: Ids after which a writer starts its next file.
 FILE_IDS = 4_000_000
-#: Encoded words that a Python worker remembers before it starts afresh.
-REMEMBERED = 1_500_000
+#: Encoded words after which a Python worker forgets those it has not met since the last time.
+REMEMBERED = 450_000
 #: Marks that are encoded apart from a letter before them when a word ends with one.
 ENDINGS = ".,;:!?"
 
@@ -154,11 +154,12 @@ class WordEncoder:
                                    for i in range(self.library.get_vocab_size())])
         self.endings = dict(zip(ENDINGS, self._encode(list(ENDINGS)), strict=True))
         self.known: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
         """Encode words that each follow a space as one text, and cut its ids by their bytes."""
-        for begin in range(0, len(words), 2000):
-            part = words[begin:begin + 2000]
+        for begin in range(0, len(words), 20_000):
+            part = words[begin:begin + 20_000]
             ids = np.frombuffer(self._encode([" " + " ".join(part)])[0], f"<u{self.width}")
             ends = np.cumsum([len(word.encode()) + 1 for word in part])
             cuts = np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1
@@ -175,9 +176,12 @@ class WordEncoder:
         if not self.by_word:
             return self._encode(texts)
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         split = [("\0" + text).split(" ") for text in texts]  # the mark: no space comes before the first word
         new = set().union(*split).difference(self.known)
+        met = new.intersection(self.older)
+        self.known.update((word, self.older[word]) for word in met)
+        new -= met
         first = [word for word in new if word[:1] == "\0"]
         spaced = [word for word in new if not word or word[0].isspace() or word[-1].isspace()]
         new = new.difference(first, spaced)
