@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.sources.schemas import TOPIC_SCHEMA
 
+# The file source ignores files much older than the newest one it has seen, unless told this.
+ANY_AGE = "36500d"
+
 
 def publish_messages(messages: DataFrame, *, kafka_options: Mapping[str, str] | None = None,
                      folder: str | None = None) -> None:
@@ -43,22 +46,27 @@ def kafka_records(df: DataFrame) -> DataFrame:
                      F.col("timestamp").alias("kafka_ts"), "value")
 
 
+def kafka_source_options(given: Mapping[str, str], max_records_per_batch: int) -> dict[str, str]:
+    """Source options that lose no record, overridden by the caller's."""
+    return {"startingOffsets": "earliest", "failOnDataLoss": "true",
+            "maxOffsetsPerTrigger": str(max_records_per_batch), **given}
+
+
 def read_topic_stream(spark: SparkSession, *, kafka_options: Mapping[str, str] | None = None,
-                      folder: str | None = None, max_records_per_batch: int = 100,
+                      folder: str | None = None, max_records_per_batch: int = 1_000_000,
                       max_files_per_batch: int = 1) -> DataFrame:
     """The topic as a streaming DataFrame of (kafka_partition, kafka_offset, kafka_ts, value).
 
-    From Kafka, each micro-batch takes at most ``max_records_per_batch``
-    offsets and lost offsets do not fail the query. Offline, the folder holds
-    Parquet files of topic records and each micro-batch takes
+    From Kafka, a first run starts at the topic's beginning, each micro-batch
+    takes at most ``max_records_per_batch`` offsets and lost offsets fail the
+    query; ``kafka_options`` may say otherwise. Offline, the folder holds
+    Parquet files of topic records, however old, and each micro-batch takes
     ``max_files_per_batch`` files.
     """
     if kafka_options:
-        opts = {"startingOffsets": "latest", "failOnDataLoss": "false",
-                "maxOffsetsPerTrigger": str(max_records_per_batch)}
-        opts.update(kafka_options)
-        return kafka_records(spark.readStream.format("kafka").options(**opts).load())
+        options = kafka_source_options(kafka_options, max_records_per_batch)
+        return kafka_records(spark.readStream.format("kafka").options(**options).load())
     if not folder:
         raise ValueError("give kafka_options or folder")
-    return (spark.readStream.schema(TOPIC_SCHEMA)
+    return (spark.readStream.schema(TOPIC_SCHEMA).option("maxFileAge", ANY_AGE)
             .option("maxFilesPerTrigger", str(max_files_per_batch)).parquet(folder))
