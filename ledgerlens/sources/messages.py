@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.functions.scalars import iso_timestamp, zero_as_null
 from ledgerlens.sources.schemas import LEDGER_COLUMNS, MONEY, MONEY_COLUMNS, REQUIRED_COLUMNS
 
 TOPIC_KEY = ["kafka_partition", "kafka_offset"]
+FULL_DATE = r"^\s*\d{4,6}-\d{1,2}-\d{1,2}"
 
 
 def payload_text(value: Column) -> Column:
@@ -29,10 +31,11 @@ def typed_field(text: Column, name: str) -> Column:
     Money is rounded half up to cents; text that is not a number, or a value
     with more than 8 integer digits, becomes NULL. Timestamps honour a zone
     offset, read zone-less text in the session zone (UTC for the jobs) and take
-    a date alone as midnight; unreadable text becomes NULL.
+    a date alone as midnight; unreadable text, and a time or year without a
+    full date, becomes NULL.
     """
     if name == "timestamp":
-        return text.try_cast("timestamp").alias(name)
+        return F.when(text.rlike(FULL_DATE), text.try_cast("timestamp")).alias(name)
     if name in MONEY_COLUMNS:
         return text.try_cast(MONEY).alias(name)
     return text.alias(name)
@@ -43,15 +46,19 @@ def typed_fields() -> list[Column]:
     return [typed_field(F.col(name), name) for name in LEDGER_COLUMNS]
 
 
-def wire_fields(text: Column) -> Column:
-    """The 13 fields of a JSON object as text columns named after them.
+def wire_fields(text: Column, columns: list[str] = LEDGER_COLUMNS) -> Column:
+    """Fields of a JSON object as text columns named after them; one row per payload.
 
-    ``json_tuple`` parses each payload once and yields a field's literal JSON
-    text: a number keeps its spelling (``7`` becomes ``"7"``), a string its
-    unescaped value, JSON null or a missing field NULL. A payload that is not
-    one JSON object yields NULL for every field. Field names match exactly.
+    A number keeps its spelling (``7`` becomes ``"7"``), a string is unescaped,
+    JSON null or a missing field gives NULL. A payload that is not exactly one
+    JSON object gives NULL for every field. Field names match exactly. The payload
+    is read as the only element of an array, so anything after the object makes it
+    unreadable; the array is parsed once and bound to the filter's variable.
     """
-    return F.json_tuple(text, *LEDGER_COLUMNS).alias(*LEDGER_COLUMNS)
+    schema = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in columns]))
+    one = F.when(F.rtrim(text).endswith("}"), F.concat(F.lit("["), text, F.lit("]")))
+    parsed = F.from_json(one, schema, {"allowSingleQuotes": "false"})
+    return F.inline_outer(F.flatten(F.filter(F.array(parsed), lambda rows: F.size(rows) == 1)))
 
 
 def parse_messages(raw: DataFrame) -> DataFrame:
@@ -97,8 +104,7 @@ def rejected_messages(raw: DataFrame) -> DataFrame:
     Together with ``valid_transactions`` this partitions the topic.
     """
     wire = raw.select(*TOPIC_KEY, payload_text(F.col("value")).alias("payload"))
-    wire = wire.select(*TOPIC_KEY, "payload", F.json_tuple("payload", *REQUIRED_COLUMNS).alias(
-        *REQUIRED_COLUMNS))
+    wire = wire.select(*TOPIC_KEY, "payload", wire_fields(F.col("payload"), REQUIRED_COLUMNS))
     checks = wire.select(*TOPIC_KEY, "payload",
                          *[typed_field(F.col(name), name) for name in REQUIRED_COLUMNS])
     return (checks.withColumn("reason", rejection_reason())

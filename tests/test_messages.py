@@ -126,3 +126,20 @@ def test_round_trip_returns_input_rows(spark):
 def test_timestamp_text(spark, text, expected):
     raw = topic(spark, [message(timestamp=text)])
     assert codec.parse_messages(raw).select("timestamp").first()[0] == expected
+
+
+NOT_ONE_OBJECT = [message() + " junk", message() + message(), message() + "," + message(), message() + "]",
+                  message().replace('"', "'"), "[]", "5"]
+
+
+def test_payloads_that_are_not_exactly_one_object(spark):
+    raw = topic(spark, NOT_ONE_OBJECT)
+    parsed = codec.parse_messages(raw).collect()
+    assert len(parsed) == len(NOT_ONE_OBJECT)
+    assert all(r.transaction_id is None and r.amount is None for r in parsed)
+    assert {r.reason for r in codec.rejected_messages(raw).collect()} == {"transaction_id"}
+
+
+@pytest.mark.parametrize("text", ["10:00:00", "2024", "2024-01", "T10:00"])
+def test_timestamps_need_a_full_date(spark, text):
+    assert codec.parse_messages(topic(spark, [message(timestamp=text)])).first().timestamp is None
