@@ -5,12 +5,15 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import fraud
 from ledgerlens.plans import inputs
 from ledgerlens.session import fresh_folder
 from ledgerlens.sources import messages as codec
-from ledgerlens.sources.sinks import latest_per_key, read_batches, write_batch_partition
+from ledgerlens.sources.schemas import ACTIVITY_SCHEMA, ALERT_SCHEMA, DETECTION_SCHEMA
+from ledgerlens.sources.sinks import (latest_per_key, open_batch_table, read_batches,
+                                      write_batch_partition)
 
 ACTIVITY_COLUMNS = ["daily_transaction_count", "daily_transaction_amount", "is_fraud"]
 
@@ -37,14 +40,15 @@ def upsert_activity(changed: DataFrame, path: str, batch_id: int) -> None:
 
 def read_activity(spark: SparkSession, path: str) -> DataFrame:
     """The activity table: each account-day's latest totals and flag."""
-    return latest_per_key(read_batches(spark, path), fraud.DAY_KEY, ACTIVITY_COLUMNS)
+    return latest_per_key(read_batches(spark, path, ACTIVITY_SCHEMA), fraud.DAY_KEY, ACTIVITY_COLUMNS)
 
 
 def account_daily_activity(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Daily totals and fraud flag of every account-day, upserted into the activity table."""
     inputs.start(spark)
     path = folder or fresh_folder(spark, "activity")
-    upsert_activity(fraud.account_daily_activity(topic_transactions(spark, root)), path, 0)
+    _, batch_id = open_batch_table(spark, path, ACTIVITY_SCHEMA)
+    upsert_activity(fraud.account_daily_activity(topic_transactions(spark, root)), path, batch_id)
     return read_activity(spark, path)
 
 
@@ -63,11 +67,15 @@ def record_detections(detections: DataFrame, path: str, batch_id: int,
 
 
 def fraud_detections(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """First breach of each account-day, written once to the detections table."""
+    """First breach of each account-day, written once to the detections table.
+
+    Another run into the same ``folder`` adds new account-days only.
+    """
     inputs.start(spark)
     path = folder or fresh_folder(spark, "detections")
-    record_detections(fraud.fraud_detections(topic_transactions(spark, root)), path, 0)
-    return read_batches(spark, path).select(*fraud.DETECTION_COLUMNS)
+    known, batch_id = open_batch_table(spark, path, DETECTION_SCHEMA)
+    record_detections(fraud.fraud_detections(topic_transactions(spark, root)), path, batch_id, known)
+    return read_batches(spark, path, DETECTION_SCHEMA).select(*fraud.DETECTION_COLUMNS)
 
 
 def new_detections(spark: SparkSession, root: str) -> DataFrame:
@@ -83,12 +91,19 @@ def write_outbox(alerts: DataFrame, path: str, batch_id: int) -> None:
 
 
 def fraud_alerts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Alert messages for first detections, at most one per account per 24 hours."""
+    """Alert messages for first detections, at most one per account per 24 hours.
+
+    Another run into the same ``folder`` keeps the alerts sent so far and counts
+    the cooldown from the latest of each account.
+    """
     inputs.start(spark)
     path = folder or fresh_folder(spark, "outbox")
-    alerts = fraud.cooldown_alerts(fraud.fraud_detections(topic_transactions(spark, root)))
-    write_outbox(alerts, path, 0)
-    return read_batches(spark, path).select(*fraud.ALERT_COLUMNS)
+    sent, batch_id = open_batch_table(spark, path, ALERT_SCHEMA)
+    detections = fraud.new_detections(fraud.fraud_detections(topic_transactions(spark, root)), sent)
+    last = sent.groupBy(F.col("sender_account_id").alias("account_id")).agg(
+        F.max("detected_at").alias("last_notified_at"))
+    write_outbox(fraud.cooldown_alerts(detections, last_alerts=last), path, batch_id)
+    return read_batches(spark, path, ALERT_SCHEMA).select(*fraud.ALERT_COLUMNS)
 
 
 def fraud_alerts_resume(spark: SparkSession, root: str) -> DataFrame:

@@ -48,6 +48,14 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
+def open_batch_table(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, int]:
+    """The rows a batch-keyed table holds so far and the id of its next batch; made if missing."""
+    create_batch_table(spark, path, schema)
+    rows = read_batches(spark, path, schema)
+    last = rows.agg(F.max(BATCH_COLUMN)).first()[0]
+    return rows.drop(BATCH_COLUMN), 0 if last is None else last + 1
+
+
 def latest_per_key(df: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
     """The row of the highest batch id per key: an upsert table read back.
 

@@ -14,34 +14,18 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators import fraud
 from ledgerlens.sources import messages as codec
-from ledgerlens.sources.schemas import FACT_SCHEMA
+from ledgerlens.sources.schemas import (ACTIVITY_SCHEMA, ALERT_SCHEMA, DETECTION_SCHEMA, FACT_SCHEMA,
+                                        TOTALS_SCHEMA)
 from ledgerlens.sources.sinks import (create_batch_table, latest_per_key, read_batches,
                                       write_batch_partition)
 from ledgerlens.streaming import monitor as mon
 
 AVAILABLE_NOW = {"availableNow": True}
 
-TOTALS_SCHEMA = T.StructType([
-    T.StructField("sender_account_id", T.StringType()),
-    T.StructField("transaction_date", T.DateType()),
-    T.StructField("daily_transaction_count", T.LongType()),
-    T.StructField("daily_transaction_amount", T.DecimalType(20, 2)),
-])
-ACTIVITY_SCHEMA = T.StructType(TOTALS_SCHEMA.fields + [T.StructField("is_fraud", T.BooleanType())])
-DETECTION_SCHEMA = T.StructType([
-    T.StructField("sender_account_id", T.StringType()),
-    T.StructField("transaction_date", T.DateType()),
-    T.StructField("daily_count", T.LongType()),
-    T.StructField("daily_amount", T.DecimalType(20, 2)),
-    T.StructField("detected_at", T.TimestampType()),
-])
-ALERT_SCHEMA = T.StructType(DETECTION_SCHEMA.fields + [T.StructField("message", T.StringType())])
-
 FACT_COLUMNS = [f.name for f in FACT_SCHEMA.fields]
 TOTAL_COLUMNS = ["daily_transaction_count", "daily_transaction_amount"]
 
