@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.scalars import frequency_tier, income_category, signed_amount
 from ledgerlens.operators.joins import DEFAULT_BROADCAST_BYTES, attach_accounts, enrich
-from ledgerlens.operators.sequences import (DEFAULT_BUCKET_SECONDS, running_total,
+from ledgerlens.operators.sequences import (DEFAULT_BUCKET_SECONDS, bucketed_totals, running_total,
                                             seconds_since_previous)
 
 DEFAULT_TOP_K = 10
@@ -36,11 +36,13 @@ def top_customers(tx: DataFrame, accounts: DataFrame, customers: DataFrame, k: i
 
     Unknown senders and ownerless accounts pool into the NULL customer, which
     can take a place. Ties go by ``customer_id`` then ``full_name``, NULL last.
-    Planned as a top-k: each task keeps only its own best ``k`` groups.
+    The ledger is summed per sender before it meets the dimensions. Planned as a
+    top-k: each task keeps only its own best ``k`` groups.
     """
-    e = enrich(tx.select("sender_account_id", "amount"), accounts, customers, broadcast_bytes,
-               customer_columns=("full_name",))
-    totals = e.groupBy("customer_id", "full_name").agg(F.sum("amount").alias("total_amount"))
+    sent = tx.groupBy("sender_account_id").agg(F.sum("amount").alias("amount"))
+    e = enrich(sent, accounts, customers, broadcast_bytes, customer_columns=("full_name",))
+    totals = e.groupBy("customer_id", "full_name").agg(
+        F.sum("amount").cast("decimal(20,2)").alias("total_amount"))
     order = [F.col("total_amount").desc(), F.col("customer_id").asc_nulls_last(),
              F.col("full_name").asc_nulls_last()]
     best = totals.orderBy(*order).limit(k)
@@ -84,20 +86,31 @@ def transaction_gaps(tx: DataFrame, accounts: DataFrame, customers: DataFrame,
 
 
 def customer_activity(tx: DataFrame, accounts: DataFrame, customers: DataFrame,
-                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
                       broadcast_bytes: int | None = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Per customer: mean hour, mean gap between transactions, first and last time, count, total."""
-    e = enrich(tx.select("sender_account_id", "timestamp", "amount"), accounts, customers,
-               broadcast_bytes, customer_columns=("full_name",))
-    g = seconds_since_previous(e, "customer_id", "timestamp", "gap", bucket_seconds)
-    return g.groupBy("customer_id", "full_name").agg(
-        F.avg(F.hour("timestamp")).alias("avg_activity_hour"),
-        F.avg("gap").alias("avg_time_between_transactions"),
-        F.min("timestamp").alias("first_transaction_time"),
-        F.max("timestamp").alias("last_transaction_time"),
-        _n().alias("total_transactions"),
-        F.sum("amount").alias("total_amount"),
-    )
+    """Per customer: mean hour, mean gap between transactions, first and last time, count, total.
+
+    The gaps of a timeline add up to its last second less its first, so no row
+    needs its predecessor and the ledger is summed per sender before the joins.
+    Where a customer id has several names, each transaction counts for every name:
+    the first name, in order, carries the gaps and the others' are 0.
+    """
+    sent = tx.groupBy("sender_account_id").agg(
+        F.sum(F.hour("timestamp")).alias("hours"), F.min("timestamp").alias("first"),
+        F.max("timestamp").alias("last"), _n().alias("n"), F.sum("amount").alias("amount"))
+    e = enrich(sent, accounts, customers, broadcast_bytes, customer_columns=("full_name",))
+    per = e.groupBy("customer_id", "full_name").agg(
+        F.sum("hours").alias("hours"), F.min("first").alias("first"), F.max("last").alias("last"),
+        F.sum("n").alias("n"), F.sum("amount").cast("decimal(20,2)").alias("amount"))
+    names = Window.partitionBy("customer_id").orderBy(F.col("full_name").asc_nulls_last())
+    per = per.withColumn("name_order", F.row_number().over(names))
+    span = F.unix_seconds("last") - F.unix_seconds("first")
+    return per.select(
+        "customer_id", "full_name",
+        (F.col("hours") / F.col("n")).alias("avg_activity_hour"),
+        F.when(F.col("name_order") > 1, F.lit(0.0)).when(F.col("n") > 1, span / (F.col("n") - 1))
+        .alias("avg_time_between_transactions"),
+        F.col("first").alias("first_transaction_time"), F.col("last").alias("last_transaction_time"),
+        F.col("n").alias("total_transactions"), F.col("amount").alias("total_amount"))
 
 
 def running_balance(tx: DataFrame, accounts: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
@@ -128,15 +141,23 @@ def account_balances(tx: DataFrame, accounts: DataFrame, balance: str = "first",
     """
     if balance not in ("first", "last"):
         raise ValueError("balance must be 'first' or 'last'")
-    r = running_balance(tx, accounts, bucket_seconds, broadcast_bytes)
-    current = (F.min_by("running_balance", "timestamp") if balance == "first"
-               else F.sum("signed_amount").cast("decimal(20,2)"))
-    return r.groupBy("account_id").agg(
-        current.alias("current_balance"),
-        F.max("running_balance").alias("highest_balance"),
-        F.min("running_balance").alias("lowest_balance"),
-        F.avg("running_balance").alias("avg_balance"),
-        F.max("timestamp").alias("last_updated"),
+    # An account row that occurs n times repeats each of its transactions n times.
+    owned = accounts.where("account_id is not null").groupBy("account_id").agg(_n().alias("copies"))
+    j = attach_accounts(tx.select("transaction_type", "sender_account_id", "timestamp", "amount"),
+                        owned, broadcast_bytes)
+    j = j.select("account_id", "timestamp", F.coalesce("copies", F.lit(1)).alias("copies"),
+                 signed_amount(F.col("transaction_type"), F.col("amount")).alias("signed"))
+    b = bucketed_totals(j, "account_id", "timestamp", F.col("signed") * F.col("copies"), F.col("copies"),
+                        bucket_seconds)
+    money = "decimal(20,2)"
+    current = F.min_by(F.col("before") + F.col("first"), "bucket") if balance == "first" else F.sum("total")
+    mean = F.sum(F.col("before") * F.col("n") + F.col("weighted")).cast("decimal(32,2)") / F.sum("n")
+    return b.groupBy("account_id").agg(
+        current.cast(money).alias("current_balance"),
+        F.max(F.col("before") + F.col("high")).cast(money).alias("highest_balance"),
+        F.min(F.col("before") + F.col("low")).cast(money).alias("lowest_balance"),
+        mean.cast("decimal(24,6)").alias("avg_balance"),
+        F.max("last").alias("last_updated"),
     )
 
 

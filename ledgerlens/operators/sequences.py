@@ -49,8 +49,7 @@ def running_total(df: DataFrame, key: str, ts: str, value: Column, out: str,
     g = _with_group_columns(df, key, ts, bucket_seconds).withColumn("_seq_v", value)
     inside = g.withColumn("_seq_in", F.sum("_seq_v").over(
         _bucket_window(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)))
-    # Summarising the windowed rows, not ``g``, keeps one shuffle of the input:
-    # the aggregate reuses the window's partitioning and the join reuses its exchange.
+    # Summarising the windowed rows, not ``g``, lets the aggregate reuse the window's partitioning.
     summary = (inside.groupBy(_FLAG, _FILL, _BUCKET).agg(F.sum("_seq_v").alias("_seq_total"))
                .withColumn("_seq_before", F.sum("_seq_total").over(
                    _summary_window().rowsBetween(Window.unboundedPreceding, -1)))
@@ -61,6 +60,28 @@ def running_total(df: DataFrame, key: str, ts: str, value: Column, out: str,
     return joined.withColumn(out, total).drop(_FLAG, _FILL, _BUCKET, "_seq_v", "_seq_in", "_seq_before")
 
 
+def bucketed_totals(df: DataFrame, key: str, ts: str, value: Column, weight: Column,
+                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Each (key, bucket)'s part of the key's running total, as one row.
+
+    ``before`` is the total of all earlier buckets. Within the bucket, ``first``,
+    ``high`` and ``low`` are the running total at its first time and its extremes,
+    ``weighted`` the sum over rows of ``weight`` times it, ``n`` the sum of weights,
+    ``total`` the sum of ``value`` and ``last`` the latest time.
+    """
+    g = _with_group_columns(df, key, ts, bucket_seconds).withColumns({"_seq_v": value, "_seq_w": weight})
+    inside = g.withColumn("_seq_in", F.sum("_seq_v").over(
+        _bucket_window(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)))
+    buckets = inside.groupBy(_FLAG, _FILL, _BUCKET).agg(
+        F.first(key).alias(key), F.sum("_seq_v").alias("total"), F.min_by("_seq_in", ts).alias("first"),
+        F.max("_seq_in").alias("high"), F.min("_seq_in").alias("low"),
+        F.sum(F.col("_seq_in") * F.col("_seq_w")).alias("weighted"), F.sum("_seq_w").alias("n"),
+        F.max(ts).alias("last"))
+    before = F.sum("total").over(_summary_window().rowsBetween(Window.unboundedPreceding, -1))
+    return (buckets.withColumn("before", F.coalesce(before, F.lit(0))).withColumnRenamed(_BUCKET, "bucket")
+            .drop(_FLAG, _FILL))
+
+
 def seconds_since_previous(df: DataFrame, key: str, ts: str, out: str,
                            bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Add ``out``: whole epoch seconds since the key's previous row, NULL for the first.

@@ -162,7 +162,8 @@ def _write_with_retry(df: DataFrame, table: str, retries: int, delay: float, **s
 def refresh_reports(tx: DataFrame, accounts: DataFrame, customers: DataFrame, *,
                     folder: str | None = None, jdbc_url: str | None = None,
                     jdbc_options: dict | None = None, retries: int = 1,
-                    retry_delay_seconds: float = 0.6, parallelism: int = 4) -> list[str]:
+                    retry_delay_seconds: float = 0.6, parallelism: int = 4,
+                    broadcast_bytes: int = joins.DEFAULT_BROADCAST_BYTES) -> list[str]:
     """Recompute all nine reports from full history and replace each report table.
 
     The dimension counts run first, as a readability check, and the joined
@@ -175,7 +176,9 @@ def refresh_reports(tx: DataFrame, accounts: DataFrame, customers: DataFrame, *,
     if len(counts) != 2:
         raise RuntimeError("dimension tables are not readable")
     owners = joins.account_owners(accounts, customers, customer_columns=joins.ENRICHED_CUSTOMER_COLUMNS)
-    decision = joins.broadcast_decision(owners)
+    # Joins broadcast both sides on this decision, so each must fit by itself.
+    names = customers.select("id", *joins.ENRICHED_CUSTOMER_COLUMNS)
+    decision = joins.broadcast_decision(names, broadcast_bytes) and joins.broadcast_decision(owners, broadcast_bytes)
     built = build_reports(tx, accounts, customers, broadcast_bytes=decision)
     sink = {"jdbc_url": jdbc_url, "folder": folder, "options": jdbc_options}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

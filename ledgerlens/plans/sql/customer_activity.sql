@@ -11,7 +11,7 @@ e AS (
 ),
 g AS (SELECT *, CAST(floor(epoch("timestamp")) AS BIGINT)
                 - lag(CAST(floor(epoch("timestamp")) AS BIGINT))
-                  OVER (PARTITION BY customer_id ORDER BY "timestamp") AS gap
+                  OVER (PARTITION BY customer_id ORDER BY "timestamp", full_name NULLS LAST) AS gap
       FROM e)
 SELECT customer_id, full_name,
        avg(hour("timestamp")) AS avg_activity_hour,
