@@ -109,9 +109,11 @@ def _passages(docs: DataFrame, sizes: list[int], wanted: np.ndarray | None, reac
                 found, rows, places, hashes = _hits(part, sizes, wanted)
                 ids = batch.column(0).slice(at, len(part))
                 at += len(part)
+                if not len(rows):
+                    continue
                 new = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(places, prepend=0) > 2 * reach))
                 ends = np.append(new[1:], len(rows))
-                first, last = found.first[rows[new]], found.first[rows[new] + 1] if len(new) else new
+                first, last = found.first[rows[new]], found.first[rows[new] + 1]
                 begin = np.maximum(first + places[new] - reach, first)
                 end = np.minimum(first + places[ends - 1] + SEED_WORDS + reach, last)
                 yield pa.RecordBatch.from_arrays(
