@@ -89,8 +89,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def trained_toxicity(spark: SparkSession, root: str) -> Weights:
-    labels = _read(spark, root, "labels").where(~held_out()).select("doc_id", "toxic")
-    return fit_toxicity(_read(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return fit_toxicity(_read(spark, root, "documents"), _read(spark, root, "labels").where(~held_out()))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

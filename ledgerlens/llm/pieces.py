@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 from ledgerlens.llm.frames import add_columns, chunks
 
 SPACE = "▁"
-#: Encoded words that a Python worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Words and runs after which a Python worker forgets those it has not met since the last time.
+REMEMBERED = 200_000
 
 
 def cuts(pieces: Iterable[str]) -> tuple[str, str]:
@@ -41,13 +41,17 @@ def cuts(pieces: Iterable[str]) -> tuple[str, str]:
 
 
 class Memo(dict):
-    """Remembers what ``find`` returns for each key."""
+    """Remembers what ``find`` returned for the keys met lately."""
 
     def __init__(self, find):
-        self.find = find
+        self.find, self.older = find, {}
 
     def __missing__(self, key):
-        self[key] = value = self.find(key)
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        value = self.older.pop(key, None)
+        self[key] = value = self.find(key) if value is None else value
         return value
 
 
@@ -68,7 +72,7 @@ class PieceEncoder:
         self.merged = Memo(self.merge)
         self.known = Memo(self._word)
         self.new: list[tuple[str, list[int]]] = []
-        self.differing: set[str] = set()
+        self.differing: dict[str, bytes] = {}
 
     def merge(self, run: str) -> list[int]:
         """Encode one run by merging its best-scored adjacent pair again and again."""
@@ -102,6 +106,8 @@ class PieceEncoder:
         return ids
 
     def _word(self, word: str) -> bytes:
+        if word in self.differing:
+            return self.differing[word]
         ids = [i for run in self.runs(word) for i in self.merged[run]]
         self.new.append((word, ids))
         return np.array(ids, dtype=np.int32).tobytes()
@@ -112,19 +118,15 @@ class PieceEncoder:
         plain = [word.removeprefix(SPACE).replace(SPACE, " ") for word, _ in words]
         for (word, ids), expected in zip(words, self.library.encode(plain, num_threads=1), strict=True):
             if ids != expected:
-                self.differing.add(word)
-                self.known[word] = np.array(expected, dtype=np.int32).tobytes()
+                self.differing[word] = self.known[word] = np.array(expected, dtype=np.int32).tobytes()
         self.new.clear()
 
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
         """Ids of each text as 32-bit integers with the end id, and whether both encoders agreed."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-            self.merged.clear()
         split = [self.words(text.replace(" ", SPACE)) for text in self.library.normalize(texts)]
         encoded = [b"".join(map(self.known.__getitem__, words)) + self.end for words in split]
         self._check()
-        agree = [not self.differing or self.differing.isdisjoint(words) for words in split]
+        agree = [not self.differing or self.differing.keys().isdisjoint(words) for words in split]
         for i in np.flatnonzero(np.logical_not(agree)):
             encoded[i] = b"".join(map(self.known.__getitem__, split[i])) + self.end
         return encoded, agree

@@ -78,11 +78,16 @@ def train(examples: list[np.ndarray], labels: np.ndarray, passes: int = 4, rate:
     return Weights(kept.astype(np.int32), every[kept].astype(np.float32), float(every[-1]))
 
 
-def fit_toxicity(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  label_column: str = "toxic", training_rows: int = TRAINING_ROWS) -> Weights:
-    """Train on at most ``training_rows`` rows of texts with labels 0 and 1; other labels are left out."""
-    rows = (labelled.where(F.col(label_column).isin(0, 1)).select(id_column, text_column, label_column)
-            .orderBy(F.xxhash64(id_column), id_column).limit(training_rows).select(text_column, label_column))
+    """Train on the texts of at most ``training_rows`` labels 0 and 1; other labels are left out.
+
+    The labels are drawn before they meet the texts, so these stay where they are.
+    """
+    drawn = (labels.where(F.col(label_column).isin(0, 1)).select(id_column, label_column)
+             .orderBy(F.xxhash64(id_column), id_column).limit(training_rows))
+    rows = (docs.select(id_column, text_column).join(F.broadcast(drawn), id_column)
+            .select(text_column, label_column))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
