@@ -12,7 +12,8 @@ from pyspark.sql.functions import broadcast
 
 from ledgerlens.session import fresh_folder
 
-CHUNK_BYTES = 4 << 20
+#: Text that a Python worker takes apart at a time, and rows that it adds columns to.
+CHUNK_BYTES, CHUNK_ROWS = 1 << 20, 500
 #: Rows of ids that may be broadcast, about 100 MB in each executor.
 BROADCAST_IDS = 5_000_000
 
@@ -36,9 +37,11 @@ def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], list[pa.Array
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            new = compute(batch)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(i) for i in kept] + new, names=schema.fieldNames())
+            for begin in range(0, batch.num_rows, CHUNK_ROWS):
+                part = batch.slice(begin, CHUNK_ROWS)
+                new = compute(part)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(i) for i in kept] + new, names=schema.fieldNames())
 
     return df.mapInArrow(run, schema)
 

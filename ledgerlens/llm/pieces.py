@@ -25,7 +25,7 @@ from ledgerlens.llm.frames import add_columns, chunks
 
 SPACE = "▁"
 #: Words and runs after which a Python worker forgets those it has not met since the last time.
-REMEMBERED = 200_000
+REMEMBERED = 120_000
 
 
 def cuts(pieces: Iterable[str]) -> tuple[str, str]:
