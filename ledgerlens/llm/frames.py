@@ -18,12 +18,6 @@ CHUNK_BYTES, CHUNK_ROWS = 1 << 20, 500
 BROADCAST_IDS = 5_000_000
 
 
-def without(df: DataFrame, names: list[str]) -> DataFrame:
-    """Drop the columns that an operator is about to write, in any letter case."""
-    taken = {name.lower() for name in names}
-    return df.select([df[f"`{c}`"] for c in df.columns if c.lower() not in taken])
-
-
 def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], list[pa.Array]],
                 added: T.StructType) -> DataFrame:
     """Append the columns ``compute`` returns for each Arrow batch.
