@@ -2,8 +2,10 @@
 
 Each job reads the ``txn_messages`` table of ``root`` as the topic stream,
 runs its streaming queries until the available records are processed
-(``availableNow``), writing to fresh folders under the session's checkpoint
-root, and returns the resulting table as a batch DataFrame.
+(``availableNow``), and returns the resulting table as a batch DataFrame. Tables
+and checkpoints go to ``folder``: another call with the same one resumes after the
+records processed so far. Without it, each call starts anew in a fresh folder
+under the session's checkpoint root.
 """
 
 from __future__ import annotations
@@ -37,53 +39,55 @@ def topic_stream(spark: SparkSession, root: str, max_files_per_batch: int = 1) -
     return P.valid_stream(raw)
 
 
-def ingest_transaction_stream(spark: SparkSession, root: str) -> DataFrame:
+def ingest_transaction_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Stream the topic into the Parquet fact table; return the stored rows."""
     tx = topic_stream(spark, root)
-    run = fresh_folder(spark, "ingest")
+    run = folder or fresh_folder(spark, "ingest")
     P.ingest(tx, f"{run}/transactions", f"{run}/checkpoints/transactions").awaitTermination()
     return P.read_ingested(spark, f"{run}/transactions")
 
 
-def _totals(spark: SparkSession, root: str, flag: bool, lateness: timedelta | None) -> DataFrame:
+def _totals(spark: SparkSession, root: str, folder: str | None, *, flag: bool = False,
+            lateness: timedelta | None = None) -> DataFrame:
     tx = topic_stream(spark, root)
-    run = fresh_folder(spark, "totals")
+    run = folder or fresh_folder(spark, "totals")
     P.running_totals(tx, f"{run}/totals", f"{run}/checkpoints/totals", flag=flag,
                      lateness=lateness).awaitTermination()
     return P.read_latest_totals(spark, f"{run}/totals", flag=flag)
 
 
-def stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+def stream_daily_totals(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Running count and sum per sender and day; the last update of each account-day."""
-    return _totals(spark, root, flag=False, lateness=None)
+    return _totals(spark, root, folder)
 
 
-def stream_account_activity(spark: SparkSession, root: str) -> DataFrame:
+def stream_account_activity(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The activity table after the stream: latest totals and fraud flag per account-day."""
-    return _totals(spark, root, flag=True, lateness=None)
+    return _totals(spark, root, folder, flag=True)
 
 
 def stream_daily_totals_lateness(spark: SparkSession, root: str,
-                                 lateness: timedelta = DEFAULT_LATENESS) -> DataFrame:
+                                 lateness: timedelta = DEFAULT_LATENESS,
+                                 folder: str | None = None) -> DataFrame:
     """Daily totals with a lateness limit: rows behind the watermark are dropped."""
-    return _totals(spark, root, flag=False, lateness=lateness)
+    return _totals(spark, root, folder, lateness=lateness)
 
 
-def _monitor(spark: SparkSession, root: str) -> str:
+def _monitor(spark: SparkSession, root: str, folder: str | None) -> str:
     tx = topic_stream(spark, root)
-    run = fresh_folder(spark, "monitor")
+    run = folder or fresh_folder(spark, "monitor")
     P.monitor(tx, f"{run}/tables", f"{run}/checkpoints/monitor").awaitTermination()
     return f"{run}/tables"
 
 
-def stream_fraud_detections(spark: SparkSession, root: str) -> DataFrame:
-    """The detections table after the stream: each account-day once, at its first breach."""
-    return P.read_detections(spark, _monitor(spark, root))
+def stream_fraud_detections(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The detections table after the stream: each account-day once, when its breach is first seen."""
+    return P.read_detections(spark, _monitor(spark, root, folder))
 
 
-def monitor_fraud_stream(spark: SparkSession, root: str) -> DataFrame:
+def monitor_fraud_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The alert outbox after the stream: rate-limited alerts for first detections."""
-    return P.read_outbox(spark, _monitor(spark, root))
+    return P.read_outbox(spark, _monitor(spark, root, folder))
 
 
 def start_pipeline(tx: DataFrame, folder: str, trigger: dict | None = None) -> list:

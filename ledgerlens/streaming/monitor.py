@@ -1,171 +1,90 @@
-"""The streaming fraud monitor: one stateful operator keyed by sender account.
-
-Per account the state keeps, for each open day, the running count, the
-running total in integer cents and whether the day is already detected, plus
-the time of the account's last emitted alert. Each micro-batch's rows of an
-account are sorted by event time and id and folded into that state; the
-operator emits, per batch:
-
-* ``activity`` - the latest totals and flag of every account-day it changed,
-* ``detection`` - an account-day the first time its running totals breach the
-  limits (event time of the breaching row; never revised),
-* ``alert`` - a detection whose account had no alert in the last cooldown.
-
-Only the rows of one account in one micro-batch meet in a task, so the
-per-row work is bounded by the trigger size, not by the table. With a
-``lateness`` limit, rows older than the watermark are dropped and days that
-the watermark has passed leave the state.
+"""What the streaming fraud monitor does with each micro-batch of daily totals.
+
+The stream keeps count, total and latest event time of every account-day in its
+checkpointed aggregation state and hands over the account-days that a micro-batch
+changed. From these the monitor writes, each as the batch's own partition:
+
+* ``activity`` - the latest totals and flag of every changed account-day,
+* ``detections`` - account-days that breach the limits and are not recorded by an
+  earlier batch, with the totals and event time at which the breach was seen,
+* ``outbox`` - an alert for each detection whose account had none in the cooldown.
+
+Everything a batch consults comes from batches before it, so a replayed batch
+writes the same rows again in place of its first ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
 from decimal import Decimal
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from ledgerlens.operators.fraud import (ALERT_MEMORY, DEFAULT_COOLDOWN, DEFAULT_MAX_AMOUNT,
-                                        DEFAULT_MAX_COUNT, with_alert_text)
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("days", T.ArrayType(T.IntegerType()), False),
-    T.StructField("counts", T.ArrayType(T.LongType()), False),
-    T.StructField("cents", T.ArrayType(T.LongType()), False),
-    T.StructField("detected", T.ArrayType(T.BooleanType()), False),
-    T.StructField("last_alert_us", T.LongType(), True),
-])
-
-EVENT_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType(), False),
-    T.StructField("sender_account_id", T.StringType(), False),
-    T.StructField("day", T.IntegerType(), False),
-    T.StructField("count", T.LongType(), False),
-    T.StructField("cents", T.LongType(), False),
-    T.StructField("flag", T.BooleanType(), False),
-    T.StructField("at_us", T.LongType(), True),
-])
-
-KINDS = ("activity", "detection", "alert")
-_DAY_US = 86_400_000_000
-
-
-def monitor_input(tx: DataFrame) -> DataFrame:
-    """The columns the state function needs, as integers for exact, fast arithmetic."""
-    return tx.select(
-        "sender_account_id",
-        F.unix_date("transaction_date").alias("day"),
-        F.unix_micros("timestamp").alias("ts_us"),
-        F.coalesce(F.col("transaction_id"), F.lit("")).alias("tid"),
-        (F.col("amount") * 100).cast("long").alias("cents"),
-    )
-
-
-def make_state_function(max_count: int, max_amount: Decimal, cooldown: timedelta,
-                        memory: timedelta, lateness: timedelta | None):
-    limit_cents = int(Decimal(max_amount) * 100)
-    cooldown_us = int(cooldown.total_seconds() * 1_000_000)
-    memory_us = int(memory.total_seconds() * 1_000_000)
-    lateness_us = None if lateness is None else int(lateness.total_seconds() * 1_000_000)
-
-    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        account = key[0]
-        batch = pd.concat(list(chunks), ignore_index=True)
-        if state.exists:
-            days, counts, cents, detected, last_alert = state.get
-            book = {int(d): [int(n), int(c), bool(x)]
-                    for d, n, c, x in zip(days, counts, cents, detected)}
-        else:
-            book, last_alert = {}, None
-        watermark_us = state.getCurrentWatermarkMs() * 1000 if lateness_us is not None else 0
-        if watermark_us > 0:
-            batch = batch[batch["ts_us"] >= watermark_us]
-        # One sort orders the account's rows by day, then event time, then id.
-        days = batch["day"].to_numpy(dtype=np.int64)
-        times = batch["ts_us"].to_numpy(dtype=np.int64)
-        amounts = batch["cents"].to_numpy(dtype=np.int64)
-        ids = pd.factorize(batch["tid"], sort=True)[0]
-        order = np.lexsort((ids, times, days))
-        days, times, amounts = days[order], times[order], amounts[order]
-        starts = np.flatnonzero(np.r_[True, days[1:] != days[:-1]]) if len(days) else np.empty(0, int)
-        ends = np.r_[starts[1:], len(days)].astype(int) if len(days) else starts
-        out = []
-        changed = []
-        for lo, hi in zip(starts.tolist(), ends.tolist()):
-            day = int(days[lo])
-            n0, c0, done = book.get(day, [0, 0, False])
-            run_n = n0 + np.arange(1, hi - lo + 1, dtype=np.int64)
-            run_c = c0 + np.cumsum(amounts[lo:hi])
-            if not done:
-                hit = np.flatnonzero((run_n > max_count) | (run_c > limit_cents))
-                if hit.size:
-                    i = int(hit[0])
-                    out.append(("detection", account, day, int(run_n[i]), int(run_c[i]), True,
-                                int(times[lo + i])))
-                    done = True
-            book[day] = [int(run_n[-1]), int(run_c[-1]), done]
-            changed.append(day)
-        # Alerts follow detections in event-time order, whatever their day.
-        for det in sorted((o for o in out if o[0] == "detection"), key=lambda o: (o[6], o[2])):
-            at = det[6]
-            if last_alert is not None and at - last_alert >= memory_us:
-                last_alert = None
-            if last_alert is None or at - last_alert >= cooldown_us:
-                out.append(("alert",) + det[1:])
-                last_alert = at
-        for day in changed:
-            n, c, _ = book[day]
-            out.append(("activity", account, day, n, c, bool(n > max_count or c > limit_cents), None))
-        if watermark_us > 0:
-            # A day whose end the watermark has passed can get no more rows.
-            book = {d: v for d, v in book.items() if (d + 1) * _DAY_US > watermark_us}
-        ordered = sorted(book)
-        state.update((ordered, [book[d][0] for d in ordered], [book[d][1] for d in ordered],
-                      [book[d][2] for d in ordered], last_alert))
-        if out:
-            yield pd.DataFrame(out, columns=[f.name for f in EVENT_SCHEMA.fields])
-
-    return update
-
-
-def monitor_events(tx: DataFrame, max_count: int = DEFAULT_MAX_COUNT,
-                   max_amount: Decimal = DEFAULT_MAX_AMOUNT, cooldown: timedelta = DEFAULT_COOLDOWN,
-                   memory: timedelta = ALERT_MEMORY, lateness: timedelta | None = None) -> DataFrame:
-    """The monitor's event stream (activity, detection and alert rows) over valid transactions."""
-    rows = monitor_input(tx)
-    if lateness is not None:
-        # The watermark column stays in the input so the operator can read the watermark.
-        rows = rows.withColumn("event_time", F.timestamp_micros("ts_us")).withWatermark(
-            "event_time", f"{int(lateness.total_seconds())} seconds")
-    fn = make_state_function(max_count, max_amount, cooldown, memory, lateness)
-    return rows.groupBy("sender_account_id").applyInPandasWithState(
-        fn, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def activity_rows(events: DataFrame) -> DataFrame:
-    return events.where(F.col("kind") == "activity").select(
-        "sender_account_id", F.date_from_unix_date("day").alias("transaction_date"),
-        F.col("count").alias("daily_transaction_count"),
-        (F.col("cents").cast("decimal(20,0)") / 100).cast("decimal(20,2)").alias("daily_transaction_amount"),
-        F.col("flag").alias("is_fraud"))
-
-
-def _detection_columns(events: DataFrame, kind: str) -> DataFrame:
-    return events.where(F.col("kind") == kind).select(
-        "sender_account_id", F.date_from_unix_date("day").alias("transaction_date"),
-        F.col("count").alias("daily_count"),
-        (F.col("cents").cast("decimal(20,0)") / 100).cast("decimal(20,2)").alias("daily_amount"),
-        F.timestamp_micros("at_us").alias("detected_at"))
-
-
-def detection_rows(events: DataFrame) -> DataFrame:
-    return _detection_columns(events, "detection")
-
-
-def alert_rows(events: DataFrame) -> DataFrame:
-    return with_alert_text(_detection_columns(events, "alert"))
+
+from ledgerlens.operators import fraud
+from ledgerlens.sources.schemas import ACTIVITY_SCHEMA, ALERT_SCHEMA, DETECTION_SCHEMA
+from ledgerlens.sources.sinks import BATCH_COLUMN, read_batches, write_batch_partition
+
+LATEST_TIME = "latest_timestamp"
+
+
+def monitor_tables(folder: str) -> dict[str, str]:
+    return {"activity": f"{folder}/activity", "detections": f"{folder}/detections",
+            "outbox": f"{folder}/outbox"}
+
+
+def record_detections(flagged: DataFrame, path: str, batch_id: int, detected_at: Column) -> None:
+    """Record the breaching account-days that no earlier batch has recorded.
+
+    Of the recorded ones, only the dates that this batch touches are read.
+    """
+    breaching = flagged.where("is_fraud")
+    first, last = breaching.agg(F.min("transaction_date"), F.max("transaction_date")).first()
+    if first is None:
+        return
+    known = read_batches(flagged.sparkSession, path, DETECTION_SCHEMA).where(
+        (F.col(BATCH_COLUMN) < batch_id) & F.col("transaction_date").between(first, last))
+    found = breaching.select(*fraud.DAY_KEY, F.col("daily_transaction_count").alias("daily_count"),
+                             F.col("daily_transaction_amount").alias("daily_amount"),
+                             detected_at.alias("detected_at"))
+    write_batch_partition(fraud.new_detections(found, known), path, batch_id)
+
+
+def send_alerts(detections: DataFrame, path: str, batch_id: int, cooldown: timedelta,
+                memory: timedelta) -> None:
+    """Put the alerts for one batch's detections into the outbox.
+
+    An account's last alert counts only if it is less than ``memory`` older than
+    the batch's first detection, or later than it.
+    """
+    first = detections.agg(F.min("detected_at")).first()[0]
+    if first is None:
+        return
+    sent = read_batches(detections.sparkSession, path, ALERT_SCHEMA).where(
+        (F.col(BATCH_COLUMN) < batch_id) & (F.col("detected_at") > F.lit(first - memory)))
+    last = sent.groupBy(F.col("sender_account_id").alias("account_id")).agg(
+        F.max("detected_at").alias("last_notified_at"))
+    write_batch_partition(fraud.cooldown_alerts(detections, min(cooldown, memory), last), path, batch_id)
+
+
+def monitor_batch(totals: DataFrame, batch_id: int, folder: str, *, max_count: int, max_amount: Decimal,
+                  cooldown: timedelta, memory: timedelta = fraud.ALERT_MEMORY,
+                  processing_clock: bool = False) -> None:
+    """Write one micro-batch's activity, detections and alerts; an empty one writes nothing.
+
+    A detection is timed by the account-day's latest event, or with
+    ``processing_clock`` by the time at which the batch is processed.
+    """
+    tables = monitor_tables(folder)
+    flagged = fraud.flag_days(totals, max_count, max_amount).persist()
+    try:
+        if flagged.isEmpty():
+            return
+        write_batch_partition(flagged.select(*ACTIVITY_SCHEMA.fieldNames()), tables["activity"], batch_id)
+        record_detections(flagged, tables["detections"], batch_id,
+                          F.current_timestamp() if processing_clock else F.col(LATEST_TIME))
+    finally:
+        flagged.unpersist()
+    recorded = read_batches(totals.sparkSession, tables["detections"], DETECTION_SCHEMA).where(
+        F.col(BATCH_COLUMN) == batch_id)
+    send_alerts(recorded.drop(BATCH_COLUMN), tables["outbox"], batch_id, cooldown, memory)

@@ -2,7 +2,7 @@
 
 ``ingest`` appends valid transactions to a Parquet table; ``running_totals``
 keeps per account-day totals (optionally with a lateness limit);
-``monitor`` runs the stateful fraud monitor. Every query has its own
+``monitor`` watches these totals for fraud. Every query has its own
 checkpoint, writes idempotently per micro-batch, and resumes from its
 checkpoint after a stop.
 """
@@ -60,6 +60,26 @@ def read_ingested(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
 
 
+def day_totals(tx: DataFrame, lateness: timedelta | None = None) -> DataFrame:
+    """Running count, total and latest event time per sender and day of a stream.
+
+    Without ``lateness`` any late row revises its day and the state keeps every
+    day. With it, the watermark trails the latest event time by that much, older
+    rows are dropped and finished days leave the state (days are UTC-aligned
+    one-day windows).
+    """
+    if lateness is None:
+        keyed = tx.groupBy("sender_account_id", "transaction_date")
+    else:
+        keyed = (tx.withWatermark("timestamp", f"{int(lateness.total_seconds())} seconds")
+                 .groupBy("sender_account_id", F.window("timestamp", "1 day").alias("w")))
+    totals = keyed.agg(F.count(F.lit(1)).alias("daily_transaction_count"),
+                       F.sum("amount").alias("daily_transaction_amount"),
+                       F.max("timestamp").alias(mon.LATEST_TIME))
+    day = "transaction_date" if lateness is None else F.to_date("w.start").alias("transaction_date")
+    return totals.select("sender_account_id", day, *TOTAL_COLUMNS, mon.LATEST_TIME)
+
+
 def running_totals(tx: DataFrame, path: str, checkpoint: str, *, flag: bool = False,
                    lateness: timedelta | None = None, max_count: int = fraud.DEFAULT_MAX_COUNT,
                    max_amount: Decimal = fraud.DEFAULT_MAX_AMOUNT, trigger: dict | None = None,
@@ -68,21 +88,9 @@ def running_totals(tx: DataFrame, path: str, checkpoint: str, *, flag: bool = Fa
 
     Update mode emits only the account-days a batch changed; each batch's
     rows land in its own partition of the table at ``path``, so a replayed
-    batch overwrites itself. Without ``lateness`` any late row revises its
-    day and the state keeps every day. With ``lateness``, the watermark trails
-    the latest event time by that much, older rows are dropped and finished
-    days leave the state (days are UTC-aligned one-day windows).
+    batch overwrites itself. ``lateness`` limits late rows as in ``day_totals``.
     """
-    if lateness is None:
-        keyed = tx.groupBy("sender_account_id", "transaction_date")
-    else:
-        keyed = (tx.withWatermark("timestamp", f"{int(lateness.total_seconds())} seconds")
-                 .groupBy("sender_account_id", F.window("timestamp", "1 day").alias("w")))
-    totals = keyed.agg(F.count(F.lit(1)).alias("daily_transaction_count"),
-                       F.sum("amount").alias("daily_transaction_amount"))
-    if lateness is not None:
-        totals = totals.select("sender_account_id", F.to_date(F.col("w.start")).alias("transaction_date"),
-                               *TOTAL_COLUMNS)
+    totals = day_totals(tx, lateness)
     if flag:
         totals = fraud.flag_days(totals, max_count, max_amount)
     schema = ACTIVITY_SCHEMA if flag else TOTALS_SCHEMA
@@ -104,53 +112,42 @@ def read_latest_totals(spark: SparkSession, path: str, flag: bool = False) -> Da
     return latest_per_key(read_batches(spark, path, schema), fraud.DAY_KEY, values)
 
 
-def monitor_tables(folder: str) -> dict[str, str]:
-    return {"activity": f"{folder}/activity", "detections": f"{folder}/detections",
-            "outbox": f"{folder}/outbox"}
-
-
 def monitor(tx: DataFrame, folder: str, checkpoint: str, *, max_count: int = fraud.DEFAULT_MAX_COUNT,
             max_amount: Decimal = fraud.DEFAULT_MAX_AMOUNT,
             cooldown: timedelta = fraud.DEFAULT_COOLDOWN, lateness: timedelta | None = None,
-            trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+            processing_clock: bool = False, trigger: dict | None = None,
+            name: str | None = None) -> StreamingQuery:
     """Run the fraud monitor; write activity upserts, detections and the alert outbox.
 
-    Each table is written per micro-batch into that batch's partition, so a
-    replayed batch replaces its own rows. Empty micro-batches are skipped.
+    ``folder`` and ``checkpoint`` belong together: a restart takes both, since
+    batches are numbered by the checkpoint.
     """
     spark = tx.sparkSession
-    tables = monitor_tables(folder)
+    tables = mon.monitor_tables(folder)
     create_batch_table(spark, tables["activity"], ACTIVITY_SCHEMA)
     create_batch_table(spark, tables["detections"], DETECTION_SCHEMA)
     create_batch_table(spark, tables["outbox"], ALERT_SCHEMA)
-    events = mon.monitor_events(tx, max_count, max_amount, cooldown, lateness=lateness)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            write_batch_partition(mon.activity_rows(batch), tables["activity"], batch_id)
-            write_batch_partition(mon.detection_rows(batch), tables["detections"], batch_id)
-            write_batch_partition(mon.alert_rows(batch), tables["outbox"], batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = events.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
+        mon.monitor_batch(batch, batch_id, folder, max_count=max_count, max_amount=max_amount,
+                          cooldown=cooldown, processing_clock=processing_clock)
+
+    writer = (day_totals(tx, lateness).writeStream.outputMode("update").foreachBatch(deliver)
+              .option("checkpointLocation", checkpoint))
     return _start(writer, trigger, name)
 
 
 def read_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return read_latest_totals(spark, monitor_tables(folder)["activity"], flag=True)
+    return read_latest_totals(spark, mon.monitor_tables(folder)["activity"], flag=True)
 
 
 def read_detections(spark: SparkSession, folder: str) -> DataFrame:
-    return read_batches(spark, monitor_tables(folder)["detections"], DETECTION_SCHEMA).select(
+    return read_batches(spark, mon.monitor_tables(folder)["detections"], DETECTION_SCHEMA).select(
         *DETECTION_SCHEMA.fieldNames())
 
 
 def read_outbox(spark: SparkSession, folder: str) -> DataFrame:
-    return read_batches(spark, monitor_tables(folder)["outbox"], ALERT_SCHEMA).select(
+    return read_batches(spark, mon.monitor_tables(folder)["outbox"], ALERT_SCHEMA).select(
         *ALERT_SCHEMA.fieldNames())
 
 

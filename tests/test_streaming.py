@@ -10,8 +10,10 @@ import pytest
 
 from ledgerlens.operators import fraud
 from ledgerlens.sources import messages as codec
+from ledgerlens.sources.schemas import ACTIVITY_SCHEMA, ALERT_SCHEMA, DETECTION_SCHEMA
+from ledgerlens.sources.sinks import create_batch_table
 from ledgerlens.sources.topic import read_topic_stream
-from ledgerlens.streaming import jobs
+from ledgerlens.streaming import jobs, monitor
 from ledgerlens.streaming import pipeline as P
 from support import assert_same_rows, data_dir
 
@@ -147,3 +149,75 @@ def test_monitor_with_lateness_drops_late_rows(spark):
     got = {r.transaction_date: r.daily_transaction_count for r in P.read_activity(spark, f"{base}/m").collect()}
     assert got == {dt.date(2024, 1, 1): 1, dt.date(2024, 1, 2): 1, dt.date(2024, 1, 3): 1}
     assert P.read_detections(spark, f"{base}/m").count() == 0
+
+
+def test_monitor_replays_a_batch_without_change_and_forgets_old_alerts(spark):
+    """A batch that runs again writes what it wrote; alert times count for 48 hours at most."""
+    folder = tempfile.mkdtemp(prefix="ledgerlens-replay-")
+    tables = monitor.monitor_tables(folder)
+    for name, schema in (("activity", ACTIVITY_SCHEMA), ("detections", DETECTION_SCHEMA), ("outbox", ALERT_SCHEMA)):
+        create_batch_table(spark, tables[name], schema)
+
+    def run(batch_id, *rows):
+        totals = spark.createDataFrame(
+            [(a, t.date(), n, Decimal(amount), t) for a, t, n, amount in rows],
+            "sender_account_id string, transaction_date date, daily_transaction_count long, "
+            f"daily_transaction_amount decimal(20,2), {monitor.LATEST_TIME} timestamp")
+        monitor.monitor_batch(totals, batch_id, folder, max_count=1, max_amount=Decimal(10000),
+                              cooldown=dt.timedelta(hours=72))
+
+    def stored():
+        return [sorted(tuple(r) for r in read(spark, folder).collect())
+                for read in (P.read_activity, P.read_detections, P.read_outbox)]
+
+    run(0, ("A", dt.datetime(2024, 1, 1, 10), 2, "5.00"), ("B", dt.datetime(2024, 1, 1, 9), 1, "5.00"))
+    second = [("A", dt.datetime(2024, 1, 1, 11), 3, "6.00"), ("A", dt.datetime(2024, 1, 3, 9), 2, "1.00"),
+              ("B", dt.datetime(2024, 1, 1, 12), 2, "7.00")]
+    run(1, *second)
+    once = stored()
+    assert [(r[0], r[4]) for r in once[1]] == [("A", dt.datetime(2024, 1, 1, 10)), ("A", dt.datetime(2024, 1, 3, 9)),
+                                               ("B", dt.datetime(2024, 1, 1, 12))]
+    assert [(r[0], r[1].day) for r in once[2]] == [("A", 1), ("B", 1)]  # 47 hours after A's alert is too soon
+    run(1, *second)
+    assert stored() == once
+    run(2)
+    assert stored() == once
+    run(3, ("A", dt.datetime(2024, 1, 4, 10), 2, "1.00"))  # three days on, the alert is forgotten
+    assert [(r[0], r[1].day) for r in stored()[2]] == [("A", 1), ("A", 4), ("B", 1)]
+
+
+@pytest.mark.parametrize("job", [jobs.ingest_transaction_stream, jobs.stream_account_activity,
+                                 jobs.stream_fraud_detections, jobs.monitor_fraud_stream])
+def test_jobs_resume_in_their_folder(spark, topic_records, job):
+    """A job called again with its folder takes only what has come since."""
+    base = tempfile.mkdtemp(prefix="ledgerlens-resume-")
+    topic = f"{base}/txn_messages.parquet"
+    columns = "kafka_partition int, kafka_offset long, kafka_ts timestamp, value binary"
+    records = topic_records[:2000]
+    spark.createDataFrame(records[:1000], columns).coalesce(1).write.parquet(topic)
+    first = job(spark, base, folder=f"{base}/run").count()
+    spark.createDataFrame(records[1000:], columns).coalesce(1).write.mode("append").parquet(topic)
+    resumed = job(spark, base, folder=f"{base}/run")
+    assert resumed.count() > first
+    tx, activity, detections = batch_expectations(spark, records)
+    if job is jobs.monitor_fraud_stream:
+        alerted = {r.sender_account_id for r in resumed.collect()}
+        assert alerted == {r.sender_account_id for r in detections.collect()}
+    else:
+        expected = {jobs.ingest_transaction_stream: tx, jobs.stream_account_activity: activity}.get(job, detections)
+        assert resumed.count() == expected.count()
+
+
+def test_a_failing_query_stops_the_other(spark):
+    """A sink that fails ends the pipeline with its error and leaves no query running."""
+    base = tempfile.mkdtemp(prefix="ledgerlens-fail-")
+    rates = spark.readStream.format("rate").load()
+
+    def fail(batch, batch_id):
+        raise ValueError("sink is full")
+
+    healthy = rates.writeStream.format("noop").option("checkpointLocation", f"{base}/a").start()
+    failing = rates.writeStream.foreachBatch(fail).option("checkpointLocation", f"{base}/b").start()
+    with pytest.raises(Exception, match="sink is full"):
+        P.await_all(spark, [healthy, failing])
+    assert not healthy.isActive and not failing.isActive
