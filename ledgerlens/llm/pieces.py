@@ -3,14 +3,16 @@
 A text becomes words that begin with the space mark, and these become runs that no
 piece of the vocabulary crosses. For each new run an agenda holds the adjacent symbol
 pairs that form a piece, best score first and leftmost among equals, and merges until
-none is left. The sentencepiece library encodes the new words of each Arrow batch as
-a check, and decodes the ids.
+none is left. Short runs merge side by side, one row of an array each; long ones and
+those with characters outside the vocabulary keep a heap. The sentencepiece library
+encodes the new words of each Arrow batch as a check, and decodes the ids.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 from operator import add
@@ -24,8 +26,10 @@ from pyspark.sql import types as T
 from ledgerlens.llm.frames import add_columns, chunks
 
 SPACE = "▁"
-#: Words and runs after which a Python worker forgets those it has not met since the last time.
-REMEMBERED = 120_000
+#: Words after which a Python worker forgets those it has not met since the last time.
+REMEMBERED = 200_000
+#: Runs that merge side by side, and characters that each may have.
+ROWS, SHORT = 8_000, 32
 
 
 def cuts(pieces: Iterable[str]) -> tuple[str, str]:
@@ -40,19 +44,60 @@ def cuts(pieces: Iterable[str]) -> tuple[str, str]:
     return (words if words in fitting else whole), fitting[0]
 
 
-class Memo(dict):
-    """Remembers what ``find`` returned for the keys met lately."""
-
-    def __init__(self, find):
-        self.find, self.older = find, {}
-
-    def __missing__(self, key):
-        if len(self) >= REMEMBERED:
-            self.older = dict(self)
-            self.clear()
-        value = self.older.pop(key, None)
-        self[key] = value = self.find(key) if value is None else value
-        return value
+class MergeTable:
+    """Merges many runs at once; every character of theirs must be a piece."""
+
+    def __init__(self, ids: dict[str, int], ranks: dict[str, float]):
+        self.size = max(ids.values()) + 2
+        self.characters = np.full(0x110000, -1)
+        pairs = {}
+        for piece, number in ids.items():
+            if len(piece) == 1 and piece != "\0":
+                self.characters[ord(piece)] = number
+            for cut in range(1, len(piece)):
+                left, right = ids.get(piece[:cut]), ids.get(piece[cut:])
+                if left is not None and right is not None:
+                    pairs[left * self.size + right + 1] = number
+        self.pairs = np.array([*sorted(pairs), np.iinfo(np.int64).max])
+        self.joined = np.array([*(pairs[key] for key in sorted(pairs)), -1])
+        self.ranks = np.full(self.size, np.inf)  # the last one stands for "no piece", -1
+        for piece, number in ids.items():
+            self.ranks[number] = ranks[piece]
+
+    def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The piece that each two symbols form, or -1."""
+        key = left * self.size + right + 1
+        at = np.searchsorted(self.pairs, key)
+        return np.where(self.pairs[at] == key, self.joined[at], -1)
+
+    def merge(self, runs: list[str]) -> dict[str, bytes]:
+        """The ids of the runs that consist of known characters."""
+        codes = np.array(runs, dtype=f"U{SHORT}").view(np.uint32).reshape(-1, SHORT)
+        # One more column, always empty, is the neighbour of the first and the last symbol.
+        symbols = np.pad(self.characters[codes], ((0, 0), (0, 1)), constant_values=-1)
+        known = (symbols >= 0).sum(axis=1) == np.fromiter(map(len, runs), int, len(runs))
+        after = np.tile(np.arange(1, SHORT + 2), (len(runs), 1))
+        before = after - 2
+        formed = np.full_like(symbols, -1)
+        formed[:, :-1] = self.join(symbols[:, :-1], symbols[:, 1:])
+        agenda, rows = self.ranks[formed], np.flatnonzero(known)
+        while len(rows):
+            left = agenda[rows].argmin(axis=1)
+            due = agenda[rows, left] < np.inf
+            rows, left = rows[due], left[due]
+            right, piece = after[rows, left], formed[rows, left]
+            symbols[rows, left], symbols[rows, right], agenda[rows, right] = piece, -1, np.inf
+            after[rows, left] = following = after[rows, right]
+            before[rows, following] = left
+            previous = before[rows, left]
+            for at, pair in ((left, self.join(piece, symbols[rows, following])),
+                             (previous, self.join(symbols[rows, previous], piece))):
+                formed[rows, at], agenda[rows, at] = pair, self.ranks[pair]
+        kept = symbols >= 0
+        data = symbols[kept].astype(np.int32).tobytes()
+        ends = (4 * kept.sum(axis=1).cumsum()).tolist()
+        return {run: data[begin:end] for run, begin, end, fine in
+                zip(runs, [0, *ends], ends, known.tolist(), strict=False) if fine}
 
 
 class PieceEncoder:
@@ -69,12 +114,12 @@ class PieceEncoder:
         self.words, self.runs = (re.compile(cut).findall for cut in cuts(self.ids))
         self.unknown = self.library.unk_id()
         self.end = np.array([self.library.eos_id()], dtype=np.int32).tobytes()
-        self.merged = Memo(self.merge)
-        self.known = Memo(self._word)
-        self.new: list[tuple[str, list[int]]] = []
-        self.differing: dict[str, bytes] = {}
+        self.table = MergeTable(self.ids, self.ranks)
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.differing: set[str] = set()
 
-    def merge(self, run: str) -> list[int]:
+    def merge(self, run: str) -> bytes:
         """Encode one run by merging its best-scored adjacent pair again and again."""
         rank, symbols, size = self.ranks, list(run), len(run)
         agenda = [(rank[pair], i, pair) for i, pair in enumerate(map(add, run, run[1:])) if pair in rank]
@@ -94,42 +139,47 @@ class PieceEncoder:
                 heapq.heappush(agenda, (rank[longer], left, longer))
         return self._numbered(filter(None, symbols))
 
-    def _numbered(self, symbols) -> list[int]:
-        ids: list[int] = []
+    def _numbered(self, symbols: Iterable[str]) -> bytes:
+        ids = array("i")
         for symbol in symbols:
             if (number := self.ids.get(symbol)) is not None:
                 ids.append(number)
             elif self.byte_fallback:
-                ids += [self.bytes[b] for b in symbol.encode()]
-            elif ids[-1:] != [self.unknown]:
+                ids.extend(self.bytes[b] for b in symbol.encode())
+            elif not ids or ids[-1] != self.unknown:
                 ids.append(self.unknown)
-        return ids
-
-    def _word(self, word: str) -> bytes:
-        if word in self.differing:
-            return self.differing[word]
-        ids = [i for run in self.runs(word) for i in self.merged[run]]
-        self.new.append((word, ids))
-        return np.array(ids, dtype=np.int32).tobytes()
-
-    def _check(self) -> None:
-        """Compare the words that are new since the last check with the library's encoding."""
-        words = [(word, ids) for word, ids in self.new if word != SPACE]  # alone it has no plain form
-        plain = [word.removeprefix(SPACE).replace(SPACE, " ") for word, _ in words]
-        for (word, ids), expected in zip(words, self.library.encode(plain, num_threads=1), strict=True):
-            if ids != expected:
-                self.differing[word] = self.known[word] = np.array(expected, dtype=np.int32).tobytes()
-        self.new.clear()
+        return ids.tobytes()
+
+    def _merge_all(self, runs: set[str]) -> dict[str, bytes]:
+        short, merged = [run for run in runs if len(run) <= SHORT], {}
+        for begin in range(0, len(short), ROWS):
+            merged |= self.table.merge(short[begin:begin + ROWS])
+        return merged | {run: self.merge(run) for run in runs.difference(merged)}
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode the words that are not remembered, and compare them with the library's encoding."""
+        if len(self.known) > REMEMBERED:
+            self.older, self.known = self.known, {}
+        new = words.difference(self.known)
+        met = new.intersection(self.older)
+        self.known.update((word, self.older[word]) for word in met)
+        new = list(new - met)
+        runs = list(map(self.runs, new))
+        merged = self._merge_all(set().union(*runs))
+        self.known.update((word, b"".join(map(merged.__getitem__, parts))) for word, parts in zip(new, runs, strict=True))
+        checked = [word for word in new if word != SPACE]  # alone it has no plain form
+        plain = [word.removeprefix(SPACE).replace(SPACE, " ") for word in checked]
+        for word, ids in zip(checked, self.library.encode(plain, num_threads=1), strict=True):
+            if self.known[word] != (expected := array("i", ids).tobytes()):
+                self.differing.add(word)
+                self.known[word] = expected
 
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
         """Ids of each text as 32-bit integers with the end id, and whether both encoders agreed."""
         split = [self.words(text.replace(" ", SPACE)) for text in self.library.normalize(texts)]
+        self._learn(set().union(*split))
         encoded = [b"".join(map(self.known.__getitem__, words)) + self.end for words in split]
-        self._check()
-        agree = [not self.differing or self.differing.keys().isdisjoint(words) for words in split]
-        for i in np.flatnonzero(np.logical_not(agree)):
-            encoded[i] = b"".join(map(self.known.__getitem__, split[i])) + self.end
-        return encoded, agree
+        return encoded, [not self.differing or self.differing.isdisjoint(words) for words in split]
 
 
 @lru_cache(maxsize=2)
