@@ -1,13 +1,15 @@
 """Find training documents that hold passages of benchmark items, edited copies too.
 
-Each item is represented by its rarest word n-grams: of every few that follow each
-other, the one in the fewest training passages. A document that shares one becomes a
-candidate, and the words around the shared n-grams are aligned with the item.
+A passage that scores high enough shares a least number of word pairs with its item, so
+it has at least one of any selection that leaves out fewer than that. The rarest pairs of
+each item are selected. A document that shares one becomes a candidate, and the words
+around the shared pairs are aligned with the item.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +19,8 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.frames import chunks, stored
 from ledgerlens.llm.words import PUNCTUATION, grams, words
 
-#: Words of a seed, and how many seeds in a row are represented by one: any 6 words in a row that are kept share one.
-SEED_WORDS, SPACING = 3, 4
+#: Words of a seed; items that one matching word is enough for have single words as seeds.
+SEED_WORDS = 2
 #: Benchmark n-grams that are sent to every task; with more, all n-grams are joined instead.
 SENT_GRAMS = 2_000_000
 #: Pairs aligned at once.
@@ -48,18 +50,28 @@ def _padded(rows: list[np.ndarray], fill: int) -> np.ndarray:
     return table
 
 
-def _item_words(items: DataFrame) -> DataFrame:
-    """``item``, its word hashes and those of its n-grams, in order."""
+def _item_words(items: DataFrame, least_score: float) -> DataFrame:
+    """``item``, its word hashes and its seeds in order, the words of a seed, and how many seeds find every copy.
+
+    ``m`` more matches than edits stand in at most one run more than there are edits, so they
+    share ``m`` words and ``m - 1`` pairs with the item. Either way, ``words - m + 1`` seeds hold a shared one.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = words(batch.column(1), PUNCTUATION)
-            seeds = grams(found, SEED_WORDS)
-            edges = np.searchsorted(seeds.row, np.arange(batch.num_rows + 1))
-            lists = [pa.array([values[a:b].view(np.int64) for a, b in zip(at, at[1:])], pa.list_(pa.int64()))
-                     for values, at in ((found.hash, found.first), (seeds.hash, edges))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *lists], names=["item", "item_words", "seeds"])
+            pairs = grams(found, SEED_WORDS)
+            edges = np.searchsorted(pairs.row, np.arange(batch.num_rows + 1))
+            lengths = np.diff(found.first)
+            least = np.maximum(np.ceil(least_score * lengths - 1e-9).astype(np.int64), 1)
+            own = [found.hash[a:b].view(np.int64) for a, b in zip(found.first, found.first[1:])]
+            seeds = [pairs.hash[a:b].view(np.int64) if m > 1 else single
+                     for a, b, m, single in zip(edges, edges[1:], least, own)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(own, pa.list_(pa.int64())), pa.array(seeds, pa.list_(pa.int64())),
+                 pa.array(np.where(least > 1, SEED_WORDS, 1)), pa.array(lengths - least + 1)],
+                names=["item", "item_words", "seeds", "seed_words", "needed"])
 
-    return items.mapInArrow(run, "item long, item_words array<long>, seeds array<long>")
+    return items.mapInArrow(run, "item long, item_words array<long>, seeds array<long>, seed_words long, needed long")
 
 
 def _hits(texts: pa.Array, sizes: list[int], wanted: np.ndarray | None):
@@ -155,21 +167,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                 .where("id is not null and text is not null"))
 
     docs = texts(docs, id_column, text_column)
-    items = stored(_item_words(texts(benchmark, item_column, item_text_column)).where("size(seeds) > 0"), "items")
-    sizes, reach = items.agg(F.collect_set(F.least(F.size("item_words"), F.lit(SEED_WORDS))),
-                             F.max(F.size("item_words"))).first()
+    items = stored(_item_words(texts(benchmark, item_column, item_text_column), least_score)
+                   .where("size(seeds) > 0"), "items")
+    sizes, longest = items.agg(F.collect_set("seed_words"), F.max(F.size("item_words"))).first()
     if not sizes:
         return docs.select(F.col("id").alias("doc"), F.col("id").alias("item"), F.lit(0.0).alias("score")).limit(0)
-    seeds = items.select("item", F.posexplode("seeds").alias("place", "seed"))
+    reach = ceil(longest * (2 - min(max(least_score, 0), 1)))  # a copy with as many words put in as the score allows
+    seeds = items.select("item", "needed", F.posexplode("seeds").alias("place", "seed"))
     counted = seeds.join(_frequencies(docs, sorted(sizes), _wanted(seeds)), "seed", "left")
-    ahead = Window.partitionBy("item").orderBy("place").rowsBetween(0, SPACING - 1)
-    rarest = F.min(F.struct(F.coalesce("times", F.lit(0)).alias("times"), "seed")).over(ahead)
-    full = (F.count("*").over(ahead) == SPACING) | (F.col("place") == 0)
-    seeds = stored(counted.select("item", rarest["seed"].alias("seed"), full.alias("full"))
-                   .where("full").select("item", "seed").distinct(), "seeds")
+    rarest = F.row_number().over(Window.partitionBy("item").orderBy(F.coalesce("times", F.lit(0)), "place"))
+    seeds = stored(counted.withColumn("rank", rarest).where("rank <= needed").select("item", "seed").distinct(), "seeds")
 
     passages = stored(_passages(docs, sorted(sizes), _wanted(seeds), reach), "passages")
     pairs = (passages.select("doc", "begin", F.explode("seeds").alias("seed")).join(seeds, "seed")
              .select("doc", "begin", "item").distinct())
-    found = _aligned(pairs.join(passages.drop("seeds"), ["doc", "begin"]).join(items.drop("seeds"), "item"))
+    found = _aligned(pairs.join(passages.drop("seeds"), ["doc", "begin"]).join(items.select("item", "item_words"), "item"))
     return found.groupBy("doc", "item").agg(F.max("score").alias("score")).where(F.col("score") >= least_score)

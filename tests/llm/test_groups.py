@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from ledgerlens.llm.components import components
-from ledgerlens.llm.leaks import find_leaks
+from ledgerlens.llm.leaks import align, find_leaks
 from ledgerlens.llm.near_text import near_duplicates
 from ledgerlens.llm.near_vectors import near_vectors
 
@@ -78,3 +78,24 @@ def test_leaks_of_exact_and_edited_items(spark):
     df = spark.createDataFrame([*enumerate(rows), (90, None), (91, "")], "doc_id long, text string")
     assert {(row.doc, row.item) for row in find_leaks(df, benchmark).collect()} == {(3, 0), (9, 1)}
     assert find_leaks(df, benchmark.limit(0)).count() == find_leaks(df.limit(0), benchmark).count() == 0
+
+
+def test_leaks_with_edits_all_over_equal_brute_force(spark):
+    draw = np.random.default_rng(4)
+    items = [[f"w{draw.integers(300)}" for _ in range(length)] for length in (15, 20, 30, 30, 59, 3, 2, 1)]
+    changed = [[f"new{i}" if i % 6 == 5 else word for i, word in enumerate(item)] for item in items]
+    longer = [[part for i, word in enumerate(item) for part in ([word, f"put{i}"] if i % 2 else [word])] for item in items]
+    rows = [[f"w{draw.integers(300)}" for _ in range(80)] for _ in range(30)] + [["none"], ["w1"]]
+    rows += [rows[i][:40] + copy + rows[i][40:] for i, copy in enumerate(changed + longer)]
+    rows += [edited(draw, items[i % 5], 0.2) for i in range(100)]
+    number = {word: i for i, word in enumerate(sorted({word for row in rows + items for word in row}), 2)}
+    expected = {}
+    for i, row in enumerate(rows):
+        for j, item in enumerate(items):
+            score = align(*(np.array([[number[word] for word in part]]) for part in (item, row)))[0] / len(item)
+            if score >= 0.5:
+                expected[i, j] = score
+    assert {(32 + j, j) for j in range(8)} | {(40 + j, j) for j in range(8)} <= expected.keys()
+    tables = [spark.createDataFrame([(i, " ".join(row)) for i, row in enumerate(part)], f"{key} long, text string")
+              for part, key in ((rows, "doc_id"), (items, "item_id"))]
+    assert {(row.doc, row.item): row.score for row in find_leaks(*tables).collect()} == expected
