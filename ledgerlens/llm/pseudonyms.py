@@ -163,13 +163,21 @@ def mail(text: str, keyed: Permutation) -> str | None:
     return keyed.spell(name, [_alphabet(char) for char in name], "mail") + "@" + domain
 
 
+def _secret_alphabets(value: str) -> list[str]:
+    for hexadecimal in (DIGITS + LOWER[:6], DIGITS + UPPER[:6]):
+        if set(value) <= set(hexadecimal):
+            return [hexadecimal] * len(value)
+    return [_alphabet(char) for char in value]
+
+
 def credential(text: str, keyed: Permutation) -> str | None:
     """The value after a name such as ``token =``, or a cloud access key."""
     at = max((m.end() for m in re.finditer(r"[=:]\s*[\"']?", text[:-8])), default=4)
     value = text[at:]
-    hexadecimal = DIGITS + "abcdef"
-    alphabets = [hexadecimal] * len(value) if set(value) <= set(hexadecimal) else [_alphabet(c) for c in value]
-    return text[:at] + keyed.spell(value, alphabets, "credential")
+    own = _secret_alphabets(value)
+    while _secret_alphabets(value := keyed.spell(value, own, "credential")) != own:  # else two secrets could become one
+        pass
+    return text[:at] + value
 
 
 Kind = Callable[[str, Permutation], str | None]
@@ -177,7 +185,7 @@ Kind = Callable[[str, Permutation], str | None]
 SEARCHES: tuple[tuple[str, re.Pattern[str], dict[str, Kind]], ...] = (
     ("@", re.compile(r"(?P<mail>[A-Za-z0-9_.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"), {"mail": mail}),
     ("AKIA", re.compile(r"(?P<credential>\bAKIA[0-9A-Z]{16}\b)"), {"credential": credential}),
-    ("", re.compile(r"(?P<credential>(?:password|passwd|secret|token|api_?key)[\"']?\s*[=:]\s*[\"']?[A-Za-z0-9+/_-]{8,})"),
+    ("", re.compile(r"(?P<credential>(?i:password|passwd|secret|token|api_?key)[\"']?\s*[=:]\s*[\"']?[A-Za-z0-9+/_-]{8,})"),
      {"credential": credential}),
     ("", re.compile(r"""(?<![\w.+-])(?:
         (?P<account>[A-Z]{2}\d\d(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?)(?!\w)
