@@ -182,12 +182,12 @@ def credential(text: str, keyed: Permutation) -> str | None:
 
 Kind = Callable[[str, Permutation], str | None]
 #: Per search: what a text must contain for it, its pattern with a group per kind, and the kinds.
-SEARCHES: tuple[tuple[str, re.Pattern[str], dict[str, Kind]], ...] = (
-    ("@", re.compile(r"(?P<mail>[A-Za-z0-9_.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"), {"mail": mail}),
-    ("AKIA", re.compile(r"(?P<credential>\bAKIA[0-9A-Z]{16}\b)"), {"credential": credential}),
-    ("", re.compile(r"(?P<credential>(?i:password|passwd|secret|token|api_?key)[\"']?\s*[=:]\s*[\"']?[A-Za-z0-9+/_-]{8,})"),
+SEARCHES: tuple[tuple[re.Pattern[str], re.Pattern[str], dict[str, Kind]], ...] = (
+    (re.compile("@"), re.compile(r"(?P<mail>[A-Za-z0-9_.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"), {"mail": mail}),
+    (re.compile("AKIA"), re.compile(r"(?P<credential>\bAKIA[0-9A-Z]{16}\b)"), {"credential": credential}),
+    (re.compile("[=:]"), re.compile(r"(?P<credential>(?i:password|passwd|secret|token|api_?key)[\"']?\s*[=:]\s*[\"']?[A-Za-z0-9+/_-]{8,})"),
      {"credential": credential}),
-    ("", re.compile(r"""(?<![\w.+-])(?:
+    (re.compile("[0-9]"), re.compile(r"""(?<![\w.+-])(?:
         (?P<account>[A-Z]{2}\d\d(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?)(?!\w)
         |(?P<day>\d{4}([-./])\d\d?\3\d\d?|\d\d?([-./])\d\d?\4\d{4})(?![\w-])
         |(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\w)
@@ -197,7 +197,6 @@ SEARCHES: tuple[tuple[str, re.Pattern[str], dict[str, Kind]], ...] = (
         )""", re.VERBOSE),
      {"account": account, "day": day, "address": address, "social": social, "phone": phone, "card": card}),
 )
-_DIGIT = re.compile(r"[0-9@]").search
 
 
 def pseudonymise(text: str, keyed: Permutation) -> tuple[str, int]:
@@ -210,10 +209,9 @@ def pseudonymise(text: str, keyed: Permutation) -> tuple[str, int]:
         count += new is not None
         return match[0] if new is None else new
 
-    if _DIGIT(text):
-        for needed, pattern, kinds in SEARCHES:
-            if needed in text:
-                text = pattern.sub(replace, text)
+    for needed, pattern, kinds in SEARCHES:
+        if needed.search(text):
+            text = pattern.sub(replace, text)
     return text, count
 
 
