@@ -15,6 +15,7 @@ Documents stand in ascending key order, those without a key first.
 from __future__ import annotations
 
 import json
+import re
 import struct
 import uuid
 import zlib
@@ -138,17 +139,20 @@ class WordEncoder:
 
     A byte-level vocabulary with the usual split pattern never joins text across a
     single space that stands between two other characters, so there a text falls
-    into independent words. Texts with other spacing are encoded in one go.
+    into independent words. Texts with other spacing and those that hold an added
+    token, such as an end mark, are encoded in one go.
     """
 
     def __init__(self, vocabulary: str):
         self.library = Tokenizer.from_str(vocabulary)
-        self.library.encode_special_tokens = True
         self.width = 2 if self.library.get_vocab_size() <= 1 << 16 else 4
         split = json.loads(vocabulary)
         by_word = split.get("pre_tokenizer") or {}
+        added = [token["content"] for token in split.get("added_tokens") or () if token["content"]]
+        self.added = re.compile("|".join(map(re.escape, added)) or "(?!)").search
         self.by_word = (by_word.get("type") == "ByteLevel" and by_word.get("use_regex", True)
-                        and not by_word.get("add_prefix_space") and not split.get("normalizer"))
+                        and not by_word.get("add_prefix_space") and not split.get("normalizer")
+                        and not any(" " in token for token in added))  # words put together could spell such a token
         if self.by_word:  # each character of a byte-level token stands for one byte
             self.sizes = np.array([len(self.library.id_to_token(i) or "")
                                    for i in range(self.library.get_vocab_size())])
@@ -177,8 +181,9 @@ class WordEncoder:
             return self._encode(texts)
         if len(self.known) > REMEMBERED:
             self.older, self.known = self.known, {}
-        split = [("\0" + text).split(" ") for text in texts]  # the mark: no space comes before the first word
-        new = set().union(*split).difference(self.known)
+        split = [None if self.added(text) else ("\0" + text).split(" ")  # the mark: no space comes before the first word
+                 for text in texts]
+        new = set().union(*filter(None, split)).difference(self.known)
         met = new.intersection(self.older)
         self.known.update((word, self.older[word]) for word in met)
         new -= met
@@ -193,8 +198,8 @@ class WordEncoder:
         self.known.update(dict.fromkeys([*spaced, *(word for word in first if word.strip() in ("\0", "") or word[-1].isspace())]))
         return [self._joined(text, words) for text, words in zip(texts, split, strict=True)]
 
-    def _joined(self, text: str, words: list[str]) -> bytes:
-        if "\0" not in text:
+    def _joined(self, text: str, words: list[str] | None) -> bytes:
+        if words and "\0" not in text:
             try:
                 return b"".join(map(self.known.__getitem__, words))
             except TypeError:  # a word next to more white space
