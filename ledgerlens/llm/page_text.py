@@ -24,10 +24,14 @@ from ledgerlens.llm.frames import add_columns
 
 #: Labelled pages that training takes at most, drawn by the hash of their id.
 TRAINING_PAGES = 150
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter "
-                   "q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split())
-VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-SILENT = frozenset("script style noscript template svg math iframe object select textarea".split())
+#: Formulas stand within sentences, and so do all their parts.
+FORMULA = frozenset("math annotation annotation-xml maction maligngroup malignmark menclose merror mfenced mfrac mi "
+                    "mlabeledtr mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle "
+                    "msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
+INLINE = FORMULA | frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter "
+                             "object param q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split())
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+SILENT = frozenset("script style noscript template svg iframe select textarea".split())
 ARTICLE = frozenset(("article", "main"))
 ASIDE = frozenset("nav aside footer form button menu dialog".split())
 
@@ -104,7 +108,7 @@ class _Blocks(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
-        if tag in SILENT:
+        if tag in SILENT or tag in FORMULA:
             self._close(tag)
 
     def handle_endtag(self, tag: str) -> None:
