@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.leaks import find_leaks
 from ledgerlens.llm.near_text import near_duplicates
 from ledgerlens.llm.near_vectors import near_vectors
-from ledgerlens.llm.page_text import extract_text, fit_extractor
+from ledgerlens.llm.page_text import Chain, extract_text, fit_extractor
 from ledgerlens.llm.pieces import encode_pieces
 from ledgerlens.llm.pseudonyms import replace_personal_data
 from ledgerlens.llm.shards import shard_of, shard_table, text_bytes
@@ -100,10 +100,10 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def page_texts(spark: SparkSession, root: str) -> DataFrame:
-    """The article text of every page."""
+def page_texts(spark: SparkSession, root: str, model: Chain | None = None) -> DataFrame:
+    """The article text of every page, from a model trained on the same pages unless one is given."""
     pages = _read(spark, root, "pages").select("page_id", "url", "html")
-    return extract_text(pages, fit_extractor(pages)).select(
+    return extract_text(pages, model or fit_extractor(pages)).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 

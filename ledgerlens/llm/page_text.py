@@ -227,7 +227,8 @@ def fit_extractor(pages: DataFrame, id_column: str = "page_id", html_column: str
                   training_pages: int = TRAINING_PAGES) -> Chain:
     """Train on at most ``training_pages`` of the pages that mark their article.
 
-    Without any such page the model finds no article, and every page's text is empty.
+    Raises a ``ValueError`` if there are pages but none to learn from; a model trained on
+    another table then does for them. For a table without any text, the model is empty.
     """
     html = F.col(f"`{html_column}`")
     marked = (pages.where(html.rlike("(?i)<(article|main)[\\s>]") & (F.length(html) < 100_000))
@@ -237,6 +238,9 @@ def fit_extractor(pages: DataFrame, id_column: str = "page_id", html_column: str
         page = blocks(html)
         if any(map(_in_article, page)):
             labelled += _in_layouts(page, draw)
+    if not labelled and not pages.where(F.col(f"`{html_column}`").rlike("\\S")).isEmpty():
+        raise ValueError("no page to train on: none under 100,000 characters marks its text with <article> or <main>; "
+                         "use a model trained on other pages")
     return train(labelled)
 
 
