@@ -1,7 +1,7 @@
 """Shuffle rows into shard files in two passes, with DataFrame functions only.
 
-The first pass scatters rows by seeded hashes of their key into buckets that fit in
-memory; the second shuffles each bucket and writes it.
+The first pass draws a bucket that fits in memory for each row and writes the rows with
+it; the second shuffles each bucket and writes it.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.frames import stored
 from ledgerlens.session import fresh_folder
 
 #: Bytes of text that a bucket should hold.
@@ -40,19 +41,21 @@ def shuffle_into_shards(df: DataFrame, folder: str, shards: int, key_column: str
     """
     kept = df.select([df[f"`{c}`"] for c in df.columns if c.lower() not in ("shard", "slot")])
     key, text = F.col(f"`{key_column}`"), F.col(f"`{text_column}`")
-    total = kept.agg(F.sum(text_bytes(text) + 64)).first()[0] or 0
-    buckets = total // (shards * bucket_bytes) + 1
-    place = [shard_of(key, shards, seed).alias("shard"),
-             F.pmod(F.xxhash64(F.lit(seed), F.lit("bucket"), key), F.lit(buckets)).alias("bucket")]
+    shard = shard_of(key, shards, seed).alias("shard")
+    sizes = dict(kept.groupBy(shard).agg(F.sum(text_bytes(text) + 64)).collect())
+    buckets = [sizes.get(i, 0) // bucket_bytes + 1 for i in range(shards)]
+    row = F.struct(*[F.col(f"`{c}`") for c in kept.columns]).alias("row")
+    # Written once, as another run over the input could draw other buckets than those that were counted.
+    scattered = stored(kept.select(shard, row).select(
+        "shard", F.floor(F.rand(seed) * F.array(*map(F.lit, buckets))[F.col("shard")]).alias("bucket"), "row"), "buckets")
 
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (kept.select(*place).groupBy("shard", "bucket").count()
+    offsets = (scattered.groupBy("shard", "bucket").count()
                .select("shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset")))
-    if shards * buckets <= BROADCAST_BUCKETS:
+    if sum(buckets) <= BROADCAST_BUCKETS:
         offsets = F.broadcast(offsets)
 
-    row = F.struct(*[F.col(f"`{c}`") for c in kept.columns]).alias("row")
-    shuffled = (kept.select(*place, row).groupBy("shard", "bucket")
+    shuffled = (scattered.groupBy("shard", "bucket")
                 .agg(F.shuffle(F.collect_list("row"), seed).alias("rows"))
                 .join(offsets, ["shard", "bucket"])
                 .select("shard", "offset", F.posexplode("rows").alias("position", "row"))
