@@ -120,5 +120,5 @@ def run_streaming_jobs(spark: SparkSession, root: str, folder: str | None = None
     """Run ingest and fraud monitoring over the topic until it is processed; count each sink."""
     tx = topic_stream(spark, root)
     run = folder or fresh_folder(spark, "pipeline")
-    P.await_all(spark, start_pipeline(tx, run))
+    P.await_all(start_pipeline(tx, run))
     return pipeline_counts(spark, run)

@@ -151,20 +151,18 @@ def read_outbox(spark: SparkSession, folder: str) -> DataFrame:
         *ALERT_SCHEMA.fieldNames())
 
 
-def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait until every query ends; if one fails, stop the others and raise its error."""
+def await_all(queries: list[StreamingQuery], poll_seconds: float = 0.5) -> None:
+    """Wait until every query ends; if one fails, stop the others and raise its error.
+
+    Only the given queries are watched: other streams of the session may fail or
+    go on without any effect here.
+    """
+    waiting = list(queries)
     try:
-        while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
-            for q in queries:
-                if not q.isActive and q.exception() is not None:
-                    raise q.exception()
+        while waiting:
+            waiting = [q for q in waiting if not q.awaitTermination(poll_seconds)]
     except BaseException:
         for q in queries:
             if q.isActive:
                 q.stop()
         raise
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()

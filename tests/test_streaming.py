@@ -44,7 +44,7 @@ def batch_expectations(spark, records):
 
 def run_pipeline(spark, topic_folder, out):
     tx = P.valid_stream(read_topic_stream(spark, folder=f"{topic_folder}/*", max_files_per_batch=2))
-    P.await_all(spark, jobs.start_pipeline(tx, out))
+    P.await_all(jobs.start_pipeline(tx, out))
 
 
 def test_pipeline_resumes_after_stop(spark, topic_records):
@@ -219,5 +219,22 @@ def test_a_failing_query_stops_the_other(spark):
     healthy = rates.writeStream.format("noop").option("checkpointLocation", f"{base}/a").start()
     failing = rates.writeStream.foreachBatch(fail).option("checkpointLocation", f"{base}/b").start()
     with pytest.raises(Exception, match="sink is full"):
-        P.await_all(spark, [healthy, failing])
+        P.await_all([healthy, failing])
     assert not healthy.isActive and not failing.isActive
+
+
+def test_pipeline_ignores_failures_of_other_streams(spark, topic_records):
+    """Neither an earlier failed stream nor one that fails meanwhile stops a healthy pipeline."""
+    base = tempfile.mkdtemp(prefix="ledgerlens-others-")
+    rates = spark.readStream.format("rate").load()
+
+    def fail(batch, batch_id):
+        raise ValueError("not your stream")
+
+    earlier = rates.writeStream.foreachBatch(fail).option("checkpointLocation", f"{base}/a").start()
+    with pytest.raises(Exception, match="not your stream"):
+        earlier.awaitTermination()
+    rates.writeStream.foreachBatch(fail).option("checkpointLocation", f"{base}/b").start()
+    write_segments(spark, topic_records[:200], f"{base}/topic", 2)
+    run_pipeline(spark, f"{base}/topic", f"{base}/out")
+    assert jobs.pipeline_counts(spark, f"{base}/out").where("row_count > 0").count() == 3
