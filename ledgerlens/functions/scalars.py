@@ -46,6 +46,22 @@ def null_as_zero(money: Column) -> Column:
     return F.coalesce(money, F.lit(0))
 
 
+def exact_mean(total: Column, count: Column) -> Column:
+    """``total / count`` rounded once, half away from zero, to 6 places; ``total`` is money in cents.
+
+    A decimal division rounds at its own scale and a cast then rounds again. Here the
+    whole cents and what is left of them are divided as whole numbers.
+    """
+    whole, n = "decimal(38,0)", count.cast("decimal(20,0)")
+    cents = (F.abs(total).cast("decimal(35,2)") * 100).cast(whole)
+    left = cents % n
+    quotient = ((cents - left) / n).cast(whole)
+    twice = (left * 20_000).cast("decimal(30,0)") + n
+    millionths = ((twice - twice % (n * 2)) / (n * 2)).cast("decimal(12,0)")
+    mean = quotient.cast("decimal(32,0)") * F.lit(Decimal("0.01")) + millionths * F.lit(Decimal("0.000001"))
+    return F.when(total < 0, -mean).otherwise(mean)
+
+
 def signed_amount(transaction_type: Column, amount: Column) -> Column:
     """``+amount`` for exactly ``CREDIT``; ``-amount`` for anything else.
 

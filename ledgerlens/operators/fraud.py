@@ -10,6 +10,7 @@ than the cooldown earlier; a suppressed detection is not retried.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 from decimal import Decimal
 
@@ -26,6 +27,10 @@ DEFAULT_COOLDOWN = timedelta(hours=24)
 # How long an alert time is remembered by the streaming monitor.
 ALERT_MEMORY = timedelta(hours=48)
 
+# Daily limits to choose from.
+CHOICE_COUNTS = (1, 3, 5, 10)
+CHOICE_AMOUNTS = (Decimal(5000), Decimal(10000), Decimal(50000))
+
 DAY_KEY = ["sender_account_id", "transaction_date"]
 DETECTION_COLUMNS = ["sender_account_id", "transaction_date", "daily_count", "daily_amount",
                      "detected_at"]
@@ -97,6 +102,50 @@ def fraud_detections(tx: DataFrame, max_count: int = DEFAULT_MAX_COUNT,
     return first.select(*DAY_KEY, "d.daily_count", "d.daily_amount", "d.detected_at")
 
 
+def limit_choices(tx: DataFrame, max_counts: Sequence[int] = CHOICE_COUNTS,
+                  max_amounts: Sequence[Decimal] = CHOICE_AMOUNTS,
+                  cooldown: timedelta = DEFAULT_COOLDOWN) -> DataFrame:
+    """What each pair of daily limits would give: detected days and accounts, and alerts sent.
+
+    All pairs share one pass. Under the highest count limit a day is detected by its
+    row ``max(max_counts) + 1`` at the latest, so only that many rows per day are kept,
+    as in ``fraud_detections``; each pair then takes the earliest one that breaches it.
+    Rows are ordered by time, then id, then from the largest amount.
+    """
+    day = Window.partitionBy(*DAY_KEY).orderBy("timestamp", "transaction_id", F.desc("amount"))
+    head = (with_transaction_date(tx).select(*DAY_KEY, "timestamp", "transaction_id", "amount")
+            .withColumn("n", F.row_number().over(day)).where(F.col("n") <= max(max_counts) + 1))
+    running = head.withColumn("total", F.sum("amount").over(day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    pairs = [(count, Decimal(amount)) for count in max_counts for amount in max_amounts]
+    days = running.groupBy(*DAY_KEY).agg(*[
+        F.min(F.when(breaches(F.col("n"), F.col("total"), *pair), F.col("timestamp"))).alias(f"pair_{i}")
+        for i, pair in enumerate(pairs)])
+    choices = F.array(*[F.struct(F.lit(count).alias("max_count"), F.lit(amount).cast("decimal(10,2)").alias("max_amount"),
+                                 F.col(f"pair_{i}").alias("detected_at")) for i, (count, amount) in enumerate(pairs)])
+    accounts = (days.select("sender_account_id", F.inline(choices))
+                .groupBy("max_count", "max_amount", "sender_account_id")
+                .agg(F.array_sort(F.collect_list("detected_at")).alias("times")))
+    found = accounts.groupBy("max_count", "max_amount").agg(
+        F.sum(F.size("times")).alias("detected_days"),
+        F.count_if(F.size("times") > 0).alias("detected_accounts"),
+        F.sum(alert_count(F.col("times"), cooldown)).alias("alerts"))
+    # Every pair has its row, also over an empty ledger.
+    every = tx.sparkSession.createDataFrame(pairs, "max_count int, max_amount decimal(10,2)")
+    return every.join(found, ["max_count", "max_amount"], "left").fillna(0)
+
+
+def alert_count(times: Column, cooldown: timedelta) -> Column:
+    """How many of an account's detections, given by ascending times, alert under the cooldown."""
+    micros = F.lit(cooldown // timedelta(microseconds=1))
+
+    def step(state: Column, time: Column) -> Column:
+        due = state["last"].isNull() | (F.unix_micros(time) - state["last"] >= micros)
+        return F.when(due, F.struct(F.unix_micros(time).alias("last"), (state["sent"] + 1).alias("sent"))).otherwise(state)
+
+    start = F.struct(F.lit(None).cast("long").alias("last"), F.lit(0).alias("sent"))
+    return F.aggregate(times, start, step)["sent"]
+
+
 def new_detections(detections: DataFrame, known: DataFrame) -> DataFrame:
     """Detections whose account-day is not already recorded in ``known``."""
     return detections.join(known.select(*DAY_KEY), DAY_KEY, "left_anti")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.scalars import frequency_tier, income_category, signed_amount
+from ledgerlens.functions.scalars import exact_mean, frequency_tier, income_category, signed_amount
 from ledgerlens.operators.joins import DEFAULT_BROADCAST_BYTES, attach_accounts, enrich
 from ledgerlens.operators.sequences import (DEFAULT_BUCKET_SECONDS, bucketed_totals, running_total,
                                             seconds_since_previous)
@@ -151,7 +151,7 @@ def account_balances(tx: DataFrame, accounts: DataFrame, balance: str = "first",
                         bucket_seconds)
     money = "decimal(20,2)"
     current = F.min_by(F.col("before") + F.col("first"), "bucket") if balance == "first" else F.sum("total")
-    mean = F.sum(F.col("before") * F.col("n") + F.col("weighted")).cast("decimal(32,2)") / F.sum("n")
+    mean = exact_mean(F.sum(F.col("before") * F.col("n") + F.col("weighted")), F.sum("n"))
     return b.groupBy("account_id").agg(
         current.cast(money).alias("current_balance"),
         F.max(F.col("before") + F.col("high")).cast(money).alias("highest_balance"),
@@ -161,6 +161,27 @@ def account_balances(tx: DataFrame, accounts: DataFrame, balance: str = "first",
     )
 
 
+def customer_total_differences(tx: DataFrame, accounts: DataFrame, customers: DataFrame,
+                               broadcast_bytes: int | None = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Per sender account, how often customer reports count its money, and why.
+
+    A repeated account row or customer id repeats every transaction that it meets in a
+    join. ``copies`` is that number for one account, worked out on the dimensions alone;
+    the joined ledger is never built. ``status`` is the first that applies: ``unknown
+    account``, ``unknown owner``, ``counted repeatedly`` or ``ok``.
+    """
+    owners = customers.groupBy(F.col("id").alias("customer_id")).agg(_n().alias("rows"))
+    known = (accounts.where("account_id is not null").join(owners, "customer_id", "left")
+             .groupBy("account_id").agg(F.sum(F.coalesce("rows", F.lit(1))).alias("copies"), F.count("rows").alias("owners")))
+    sent = tx.groupBy("sender_account_id").agg(_n().alias("transactions"), F.sum("amount").alias("amount"))
+    joined = attach_accounts(sent, known, broadcast_bytes)
+    copies = F.coalesce("copies", F.lit(1))
+    status = (F.when(F.col("account_id").isNull(), "unknown account").when(F.col("owners") == 0, "unknown owner")
+              .when(copies > 1, "counted repeatedly").otherwise("ok"))
+    return joined.select("sender_account_id", status.alias("status"), "transactions", "amount", copies.alias("copies"),
+                         (F.col("amount") * copies).cast("decimal(20,2)").alias("reported_amount"))
+
+
 def account_monthly(tx: DataFrame, primary: str = "first") -> DataFrame:
     """Per sender account and calendar month: count, volume, type diversity, devices.
 

@@ -13,6 +13,8 @@ NULL keys form one group of their own, as in ``partitionBy``.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,6 +84,39 @@ def bucketed_totals(df: DataFrame, key: str, ts: str, value: Column, weight: Col
             .drop(_FLAG, _FILL))
 
 
+def trailing_totals(df: DataFrame, key: str, ts: str, value: Column, span: timedelta, count_out: str,
+                    total_out: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Add count and sum of ``value`` over the key's rows before each row's time, at most ``span`` earlier.
+
+    Rows at the same time are not in each other's totals; a row exactly ``span`` earlier
+    is. Each row enters its key's totals at its own time and leaves them ``span`` later,
+    so a sliding window is a running total over entries and leavings, which buckets keep
+    balanced. A row without any row before it gets 0 and 0.
+    """
+    micros = F.unix_micros(ts)
+    later = micros + F.lit(span // timedelta(microseconds=1))
+    moves = df.withColumn("_seq_v", value).select("*", F.inline(F.array(
+        F.struct(micros.alias("_seq_at"), F.lit(1).alias("_seq_sign")),
+        F.struct(later.alias("_seq_at"), F.lit(-1).alias("_seq_sign"))))).withColumns({
+            "_seq_v": F.col("_seq_v") * F.col("_seq_sign"),
+            "_seq_moment": F.timestamp_micros("_seq_at")})
+    g = _with_group_columns(moves, key, "_seq_moment", bucket_seconds)
+    earlier = Window.partitionBy(_FLAG, _FILL, _BUCKET).orderBy("_seq_at").rangeBetween(Window.unboundedPreceding, -1)
+    inside = g.withColumns({"_seq_in_n": F.sum("_seq_sign").over(earlier), "_seq_in_v": F.sum("_seq_v").over(earlier)})
+    before = _summary_window().rowsBetween(Window.unboundedPreceding, -1)
+    summary = (inside.groupBy(_FLAG, _FILL, _BUCKET).agg(F.sum("_seq_sign").alias("n"), F.sum("_seq_v").alias("v"))
+               .select(_FLAG, _FILL, _BUCKET, F.sum("n").over(before).alias("_seq_n"), F.sum("v").over(before).alias("_seq_t")))
+    joined = inside.where("_seq_sign = 1").join(summary, [_FLAG, _FILL, _BUCKET], "left")
+    result_type = df.select(F.sum(value).alias("t")).schema["t"].dataType
+
+    def total(*parts: str) -> Column:
+        first, second = (F.coalesce(part, F.lit(0)) for part in parts)
+        return first + second
+
+    return joined.select(*df.columns, total("_seq_n", "_seq_in_n").alias(count_out),
+                         total("_seq_t", "_seq_in_v").cast(result_type).alias(total_out))
+
+
 def seconds_since_previous(df: DataFrame, key: str, ts: str, out: str,
                            bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Add ``out``: whole epoch seconds since the key's previous row, NULL for the first.

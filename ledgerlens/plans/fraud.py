@@ -59,6 +59,12 @@ def ledger_fraud_flags_custom_limits(spark: SparkSession, root: str) -> DataFram
                                         BACKFILL_MAX_AMOUNT)
 
 
+def fraud_limit_choices(spark: SparkSession, root: str) -> DataFrame:
+    """Detected days and accounts and alert messages over the ledger, for twelve pairs of daily limits."""
+    inputs.start(spark)
+    return fraud.limit_choices(inputs.valid_ledger(spark, root))
+
+
 def record_detections(detections: DataFrame, path: str, batch_id: int,
                       known: DataFrame | None = None) -> None:
     """Append detections not yet recorded; a recorded account-day is never rewritten."""

@@ -82,6 +82,13 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
                                      inputs.customers(spark, root))
 
 
+def reconcile_customer_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Why customer reports and the ledger disagree, per sender account."""
+    inputs.start(spark)
+    return reports.customer_total_differences(inputs.valid_ledger(spark, root), inputs.accounts(spark, root),
+                                              inputs.customers(spark, root))
+
+
 def customer_activity(spark: SparkSession, root: str) -> DataFrame:
     inputs.start(spark)
     return reports.customer_activity(inputs.valid_ledger(spark, root), inputs.accounts(spark, root),

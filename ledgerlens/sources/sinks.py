@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.session import fresh_folder
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -69,3 +71,14 @@ def create_batch_table(spark: SparkSession, path: str, schema) -> None:
     """Create an empty batch-keyed table at ``path`` so readers find it before the first write."""
     empty = spark.createDataFrame([], schema).withColumn(BATCH_COLUMN, F.lit(0).cast("long"))
     empty.write.mode("append").partitionBy(BATCH_COLUMN).parquet(path)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it back.
+
+    Steps that read it several times then compute it once, and start from files that
+    outlive any executor.
+    """
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.scalars import frequency_tier
-from ledgerlens.operators import fraud, reports
+from ledgerlens.operators import fraud, joins, reports
+from ledgerlens.plans import fraud as plans
+from ledgerlens.plans import inputs
 from ledgerlens.sources.schemas import LEDGER_SCHEMA
+from support import data_dir
 
 D = Decimal
 
@@ -151,3 +154,52 @@ def test_frequency_tier_boundaries(spark):
     df = spark.createDataFrame([(50,), (51,), (100,), (101,)], "n long")
     assert [r.t for r in df.select(frequency_tier(F.col("n")).alias("t")).collect()] == [
         "Low", "Medium", "Medium", "High"]
+
+
+def test_mean_balance_is_rounded_once(spark):
+    """0.01 over 113 rows is 0.0000885 to 8 places, which a second rounding would raise."""
+    rows = [(f"t{i}", "CREDIT", "A1", ts("2024-01-01") + dt.timedelta(minutes=i), D("0.01") if i == 112 else D(0))
+            for i in range(113)]
+    tx = spark.createDataFrame(rows, "transaction_id string, transaction_type string, sender_account_id string, "
+                                     "timestamp timestamp, amount decimal(10,2)")
+    accounts = spark.createDataFrame([("A1", 1)], "account_id string, customer_id bigint")
+    assert [r.avg_balance for r in reports.account_balances(tx, accounts).collect()] == [D("0.000088")]
+
+
+def test_reconciled_totals_explain_the_reports(tables, spark):
+    """Copies add up to the enriched rows and the customer report's total."""
+    tx, accounts, customers = tables
+    accounts = accounts.union(accounts.where("account_id in ('A1', 'A6')"))
+    customers = customers.union(customers.where("id in (1, 2)"))
+    rows = reports.customer_total_differences(tx, accounts, customers).collect()
+    assert {(r.sender_account_id, r.status, r.copies) for r in rows} == {
+        ("A1", "counted repeatedly", 4), ("A2", "counted repeatedly", 2), ("A3", "counted repeatedly", 2), ("A4", "ok", 1),
+        ("A5", "ok", 1), ("A6", "unknown owner", 2), ("AX", "unknown account", 1), ("AY", "unknown account", 1)}
+    assert sum(r.transactions * r.copies for r in rows) == joins.enrich(tx, accounts, customers).count()
+    reported = reports.customer_segments(tx, accounts, customers).agg(F.sum("total_amount")).first()[0]
+    assert sum(r.reported_amount for r in rows) == reported
+
+
+def brute_force_choice(rows, max_count, max_amount):
+    days, found = {}, {}
+    for r in sorted(rows, key=lambda r: (r[0], r[1], r[2], -r[3])):
+        key = r[0], r[1].date()
+        count, total = days.get(key, (0, 0))
+        days[key] = count, total = count + 1, total + r[3]
+        if (count > max_count or total > max_amount) and key not in found:
+            found[key] = r[1]
+    alerts, last = 0, {}
+    for (account, _), at in sorted(found.items(), key=lambda x: x[1]):
+        if account not in last or at - last[account] >= dt.timedelta(hours=24):
+            alerts, last[account] = alerts + 1, at
+    return len(found), len({account for account, _ in found}), alerts
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_limit_choices_equal_one_run_each(spark, folder):
+    got = {(r.max_count, int(r.max_amount)): tuple(r)[2:] for r in plans.fraud_limit_choices(spark, data_dir(folder)).collect()}
+    rows = [tuple(r) for r in inputs.valid_ledger(spark, data_dir(folder)).select(
+        "sender_account_id", "timestamp", "transaction_id", "amount").collect()]
+    assert got == {(n, m): brute_force_choice(rows, n, m) for n in (1, 3, 5, 10) for m in (5000, 10000, 50000)}
+    for (n, m), (days, accounts, _) in got.items():  # raising a limit never detects more
+        assert all(days <= d and accounts <= a for (x, y), (d, a, _) in got.items() if x <= n and y <= m)
