@@ -15,6 +15,21 @@ def pin_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+# State of account-days grows with accounts and days. RocksDB keeps it on the executors' disks instead of
+# their heap, and each micro-batch checkpoints only what it changed.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def keep_stream_state_on_disk(spark: SparkSession) -> None:
+    """Use the RocksDB state store for new streams; a stream that resumes keeps the store it began with."""
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
+
+
 def build_session(app_name: str = "ledgerlens", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create a session with the settings the jobs rely on.
@@ -31,7 +46,8 @@ def build_session(app_name: str = "ledgerlens", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config(map=STATE_STORE))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

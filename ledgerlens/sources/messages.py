@@ -9,6 +9,8 @@ amount.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,15 +63,15 @@ def wire_fields(text: Column, columns: list[str] = LEDGER_COLUMNS) -> Column:
     return F.inline_outer(F.flatten(F.filter(F.array(parsed), lambda rows: F.size(rows) == 1)))
 
 
-def parse_messages(raw: DataFrame) -> DataFrame:
+def parse_messages(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every topic record as typed transaction columns; nothing is dropped.
 
     ``raw`` carries ``kafka_partition``, ``kafka_offset`` and a binary
-    ``value``. The output keeps the two position columns, the 13 ledger
-    fields and the UTC ``transaction_date``.
+    ``value``. The output keeps the two position columns and those named in
+    ``keep``, the 13 ledger fields and the UTC ``transaction_date``.
     """
-    wire = raw.select(*TOPIC_KEY, wire_fields(payload_text(F.col("value"))))
-    typed = wire.select(*TOPIC_KEY, *typed_fields())
+    wire = raw.select(*TOPIC_KEY, *keep, wire_fields(payload_text(F.col("value"))))
+    typed = wire.select(*TOPIC_KEY, *keep, *typed_fields())
     return typed.withColumn("transaction_date", F.to_date("timestamp"))
 
 

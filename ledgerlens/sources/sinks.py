@@ -7,15 +7,22 @@ instead of adding to it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.session import fresh_folder
 
 BATCH_COLUMN = "batch_id"
+# Folders inside a batch-keyed table; Spark skips names with an underscore when it reads the table's batches.
+MERGED, MERGES = "_merged", "_merges"
+MERGED_FILE_BYTES = 64 << 20
+MERGE_SCHEMA = T.StructType([T.StructField("folder", T.StringType()), T.StructField("through", T.LongType())])
 
 
 def write_report(df: DataFrame, table: str, *, jdbc_url: str | None = None,
@@ -42,12 +49,74 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy(BATCH_COLUMN).parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a batch-keyed table; with ``schema`` an empty table reads as no rows."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())]))
-    return reader.parquet(path)
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows of a batch-keyed table with their ``batch_id``; an empty table reads as no rows.
+
+    Batches that ``compact`` has merged are read from the merged files, later ones from
+    their own. What a reader sees is fixed when it calls this.
+    """
+    fields = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+    merge = _last_merge(spark, path)
+    batches = spark.read.schema(fields).parquet(path)
+    if merge is None:
+        return batches
+    merged = spark.read.schema(fields).parquet(f"{path}/{MERGED}/{merge.folder}")
+    return merged.unionByName(batches.where(F.col(BATCH_COLUMN) > merge.through))
+
+
+def _last_merge(spark: SparkSession, path: str) -> Row | None:
+    """The latest complete merge of a table: its folder and the last batch in it."""
+    try:
+        merges = spark.read.schema(MERGE_SCHEMA).parquet(f"{path}/{MERGES}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return merges.orderBy(F.desc("through")).first()
+
+
+def compact(spark: SparkSession, path: str, schema: T.StructType,
+            merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> bool:
+    """Merge the files of all batches so far into few large ones; False if there was nothing new.
+
+    ``merge`` may drop versions that later ones replace; it keeps the schema and
+    ``batch_id``. Files hold about ``MERGED_FILE_BYTES`` and, where the table has it,
+    neighbouring ``transaction_date`` values, so that a date filter skips the others by
+    their statistics. The merge counts from the moment its entry in the list of merges
+    appears, so one that stops halfway changes nothing, and a batch that is replayed
+    afterwards is already covered. Old files stay for readers that began earlier; a
+    retention job may delete the partitions of merged batches.
+    """
+    done, rows = _last_merge(spark, path), read_batches(spark, path, schema)
+    through = rows.agg(F.max(BATCH_COLUMN)).first()[0]
+    if through is None or (done is not None and through <= done.through):
+        return False
+    size, folder = stored_size(spark, path, schema), uuid.uuid4().hex
+    merged = merge(rows).select(*schema.fieldNames(), BATCH_COLUMN)
+    order = [c for c in ("transaction_date",) if c in merged.columns]
+    # The hash divides a date that needs several files.
+    merged = merged.repartitionByRange(min(size.files, -(-size.bytes // MERGED_FILE_BYTES)), *order, F.xxhash64(*merged.columns))
+    merged.sortWithinPartitions(*order, BATCH_COLUMN).write.parquet(f"{path}/{MERGED}/{folder}")
+    entry = spark.createDataFrame([(folder, through)], MERGE_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{path}/{MERGES}")
+    return True
+
+
+class StoredSize(NamedTuple):
+    """What a reader of a table goes through: rows, replaced versions included, and files."""
+
+    rows: int
+    files: int
+    bytes: int
+
+
+def stored_size(spark: SparkSession, path: str, schema: T.StructType) -> StoredSize:
+    """Measure the current files of a batch-keyed table."""
+    blocks = read_batches(spark, path, schema).groupBy(
+        F.input_file_name().alias("file"), F.input_file_block_start().alias("start"),
+        F.input_file_block_length().alias("bytes")).count()
+    return StoredSize(*blocks.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_distinct("file"),
+                                  F.coalesce(F.sum("bytes"), F.lit(0))).first())
 
 
 def open_batch_table(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, int]:
@@ -62,6 +131,7 @@ def latest_per_key(df: DataFrame, key: list[str], columns: list[str]) -> DataFra
     """The row of the highest batch id per key: an upsert table read back.
 
     ``max_by`` merges across tasks, so no key's history is gathered whole.
+    ``batch_id`` may be among the ``columns`` to keep.
     """
     latest = df.groupBy(*key).agg(F.max_by(F.struct(*columns), BATCH_COLUMN).alias("_l"))
     return latest.select(*key, *[F.col(f"_l.{c}").alias(c) for c in columns])

@@ -11,13 +11,16 @@ under the session's checkpoint root.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.session import fresh_folder, pin_utc
+from ledgerlens.plans.reports import refresh_reports
+from ledgerlens.session import fresh_folder, keep_stream_state_on_disk, pin_utc
 from ledgerlens.sources.tables import MESSAGES
 from ledgerlens.sources.topic import read_topic_stream
+from ledgerlens.streaming import current
 from ledgerlens.streaming import pipeline as P
 
 DEFAULT_LATENESS = timedelta(hours=1)
@@ -32,11 +35,16 @@ def topic_glob(root: str, name: str = MESSAGES) -> str:
     return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
+def raw_stream(spark: SparkSession, root: str, max_files_per_batch: int = 1) -> DataFrame:
+    """The records of the topic table, as a stream."""
+    pin_utc(spark)
+    keep_stream_state_on_disk(spark)
+    return read_topic_stream(spark, folder=topic_glob(root), max_files_per_batch=max_files_per_batch)
+
+
 def topic_stream(spark: SparkSession, root: str, max_files_per_batch: int = 1) -> DataFrame:
     """Valid transactions of the topic table, as a stream."""
-    pin_utc(spark)
-    raw = read_topic_stream(spark, folder=topic_glob(root), max_files_per_batch=max_files_per_batch)
-    return P.valid_stream(raw)
+    return P.valid_stream(raw_stream(spark, root, max_files_per_batch))
 
 
 def ingest_transaction_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -47,6 +55,14 @@ def ingest_transaction_stream(spark: SparkSession, root: str, folder: str | None
     return P.read_ingested(spark, f"{run}/transactions")
 
 
+def current_transactions(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Stream the topic into a table that holds each transaction once, in its latest delivered version."""
+    raw = raw_stream(spark, root)
+    run = folder or fresh_folder(spark, "current")
+    current.keep_current(raw, f"{run}/current", f"{run}/checkpoints/current").awaitTermination()
+    return current.read_current(spark, f"{run}/current")
+
+
 def _totals(spark: SparkSession, root: str, folder: str | None, *, flag: bool = False,
             lateness: timedelta | None = None) -> DataFrame:
     tx = topic_stream(spark, root)
@@ -122,3 +138,28 @@ def run_streaming_jobs(spark: SparkSession, root: str, folder: str | None = None
     run = folder or fresh_folder(spark, "pipeline")
     P.await_all(start_pipeline(tx, run))
     return pipeline_counts(spark, run)
+
+
+def run_nightly(spark: SparkSession, tx: DataFrame, accounts: DataFrame, customers: DataFrame, folder: str) -> DataFrame:
+    """Take what the topic stream ``tx`` has brought since the last run, then refresh all nine reports.
+
+    Ingest and the fraud monitor resume from their checkpoints under ``folder``; the
+    reports are computed from all transactions stored so far and replace those of the
+    last run. Returns one row per table: its name, its number of rows and the sum of its
+    amounts, NULL if it has none.
+    """
+    pin_utc(spark)
+    P.await_all(start_pipeline(tx, folder))
+    stored = P.read_ingested(spark, f"{folder}/transactions")
+    reports = refresh_reports(stored.drop("transaction_date"), accounts, customers, folder=f"{folder}/reports")
+    tables = {"transactions": stored, "account_daily_activity": P.read_activity(spark, f"{folder}/monitor"),
+              "fraud_detections": P.read_detections(spark, f"{folder}/monitor"),
+              **{name: spark.read.parquet(f"{folder}/reports/{name}") for name in reports}}
+    return reduce(DataFrame.unionByName, [_size(name, table) for name, table in tables.items()])
+
+
+def _size(name: str, table: DataFrame) -> DataFrame:
+    amounts = [c for c in ("amount", "daily_transaction_amount", "total_amount", "monthly_volume") if c in table.columns]
+    total = F.sum(amounts[0]) if amounts else F.lit(None)
+    return table.agg(F.count(F.lit(1)).alias("row_count"), total.cast("decimal(20,2)").alias("total_amount")).select(
+        F.lit(name).alias("table_name"), "row_count", "total_amount")

@@ -14,13 +14,13 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerlens.operators import fraud
 from ledgerlens.sources import messages as codec
 from ledgerlens.sources.schemas import (ACTIVITY_SCHEMA, ALERT_SCHEMA, DETECTION_SCHEMA, FACT_SCHEMA,
                                         TOTALS_SCHEMA)
-from ledgerlens.sources.sinks import (create_batch_table, latest_per_key, read_batches,
+from ledgerlens.sources.sinks import (BATCH_COLUMN, compact, create_batch_table, latest_per_key, read_batches,
                                       write_batch_partition)
 from ledgerlens.streaming import monitor as mon
 
@@ -35,7 +35,8 @@ def valid_stream(raw: DataFrame) -> DataFrame:
     return codec.valid_transactions(codec.parse_messages(raw))
 
 
-def _start(writer, trigger: dict | None, name: str | None):
+def start_query(writer: DataStreamWriter, trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+    """Start a stream that takes what is available and ends, unless ``trigger`` says otherwise."""
     writer = writer.trigger(**(trigger or AVAILABLE_NOW))
     if name:
         writer = writer.queryName(name)
@@ -44,20 +45,23 @@ def _start(writer, trigger: dict | None, name: str | None):
 
 def ingest(tx: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
            name: str | None = None) -> StreamingQuery:
-    """Append valid transactions with their date to a Parquet table, partitioned by date.
+    """Append valid transactions with their date to a batch-keyed Parquet table.
 
-    The file sink commits each micro-batch's files in its log together with
-    the source offsets, so a restart neither loses nor repeats a record.
+    Each micro-batch has its own partition, which a replay writes again, so a restart
+    neither loses nor repeats a record. ``compact`` merges them into one file per date.
     """
-    writer = (tx.select(*FACT_COLUMNS).writeStream.format("parquet").outputMode("append")
-              .option("path", path).option("checkpointLocation", checkpoint)
-              .partitionBy("transaction_date"))
-    return _start(writer, trigger, name)
+    create_batch_table(tx.sparkSession, path, FACT_SCHEMA)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch, path, batch_id)
+
+    writer = tx.select(*FACT_COLUMNS).writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+    return start_query(writer, trigger, name)
 
 
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:
-    """The ingested table as a batch DataFrame (only committed files)."""
-    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+    """The ingested table as a batch DataFrame."""
+    return read_batches(spark, path, FACT_SCHEMA).select(*FACT_COLUMNS)
 
 
 def day_totals(tx: DataFrame, lateness: timedelta | None = None) -> DataFrame:
@@ -102,7 +106,7 @@ def running_totals(tx: DataFrame, path: str, checkpoint: str, *, flag: bool = Fa
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
-    return _start(writer, trigger, name)
+    return start_query(writer, trigger, name)
 
 
 def read_latest_totals(spark: SparkSession, path: str, flag: bool = False) -> DataFrame:
@@ -134,7 +138,7 @@ def monitor(tx: DataFrame, folder: str, checkpoint: str, *, max_count: int = fra
 
     writer = (day_totals(tx, lateness).writeStream.outputMode("update").foreachBatch(deliver)
               .option("checkpointLocation", checkpoint))
-    return _start(writer, trigger, name)
+    return start_query(writer, trigger, name)
 
 
 def read_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,6 +155,24 @@ def read_outbox(spark: SparkSession, folder: str) -> DataFrame:
         *ALERT_SCHEMA.fieldNames())
 
 
+def compact_tables(spark: SparkSession, transactions: str, monitor_folder: str) -> list[str]:
+    """Merge the small files of the pipeline's four tables; returns those that had new batches.
+
+    Of the activity table only each account-day's latest totals stay. Streams may run
+    meanwhile or resume afterwards.
+    """
+    tables = {"transactions": transactions, **mon.monitor_tables(monitor_folder)}
+    schemas = {"transactions": FACT_SCHEMA, "activity": ACTIVITY_SCHEMA, "detections": DETECTION_SCHEMA, "outbox": ALERT_SCHEMA}
+    values = [c for c in ACTIVITY_SCHEMA.fieldNames() if c not in fraud.DAY_KEY]
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, fraud.DAY_KEY, [*values, BATCH_COLUMN])
+
+    merges = {"activity": latest}
+    return [name for name, path in tables.items()
+            if compact(spark, path, schemas[name], **{"merge": merges[name]} if name in merges else {})]
+
+
 def await_all(queries: list[StreamingQuery], poll_seconds: float = 0.5) -> None:
     """Wait until every query ends; if one fails, stop the others and raise its error.
 

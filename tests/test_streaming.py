@@ -208,6 +208,19 @@ def test_jobs_resume_in_their_folder(spark, topic_records, job):
         assert resumed.count() == expected.count()
 
 
+def test_state_on_disk_survives_a_restart(spark, topic_records):
+    """With the disk-based state store, totals go on from the checkpoint and its files say which store it is."""
+    base = tempfile.mkdtemp(prefix="ledgerlens-state-")
+    columns = "kafka_partition int, kafka_offset long, kafka_ts timestamp, value binary"
+    for part in (topic_records[:500], topic_records[500:1000]):
+        spark.createDataFrame(part, columns).coalesce(1).write.mode("append").parquet(f"{base}/txn_messages.parquet")
+        totals = jobs.stream_daily_totals(spark, base, folder=f"{base}/run")
+    _, activity, _ = batch_expectations(spark, topic_records[:1000])
+    assert_same_rows([tuple(r) for r in totals.collect()], [tuple(r) for r in activity.drop("is_fraud").collect()])
+    state = [name for _, _, files in os.walk(f"{base}/run/checkpoints/totals/state") for name in files]
+    assert any(name.endswith(".changelog") for name in state)
+
+
 def test_a_failing_query_stops_the_other(spark):
     """A sink that fails ends the pipeline with its error and leaves no query running."""
     base = tempfile.mkdtemp(prefix="ledgerlens-fail-")
