@@ -17,6 +17,7 @@ from ledgerlens.llm.near_vectors import near_vectors
 from ledgerlens.llm.page_text import Chain, extract_text, fit_extractor
 from ledgerlens.llm.pieces import encode_pieces
 from ledgerlens.llm.pseudonyms import replace_personal_data
+from ledgerlens.llm.secret_scan import secret_table
 from ledgerlens.llm.shards import shard_of, shard_table, text_bytes
 from ledgerlens.llm.token_files import token_table
 from ledgerlens.llm.toxicity import Weights, fit_toxicity, score_toxicity
@@ -107,6 +108,21 @@ def page_texts(spark: SparkSession, root: str, model: Chain | None = None) -> Da
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds secrets: counts of the three base kinds, a digest of their spans, and all spans."""
+    found = secret_table(_read(spark, root, "documents"))
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda x: x["kind"].isin(*kinds))
+
+    base = "assign", "access", "hex"
+    return found.select("doc_id", *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base],
+                        F.sha2(listed(of_kind(*base)), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Groups of embeddings of one label with a cosine of 0.93 or more."""
     groups = near_vectors(_read(spark, root, "embeddings"), cosine=0.93)
