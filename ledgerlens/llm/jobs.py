@@ -15,6 +15,7 @@ from ledgerlens.llm.leaks import find_leaks
 from ledgerlens.llm.near_text import near_duplicates
 from ledgerlens.llm.near_vectors import near_vectors
 from ledgerlens.llm.page_text import Chain, extract_text, fit_extractor
+from ledgerlens.llm.phrases import mine_phrases
 from ledgerlens.llm.pieces import encode_pieces
 from ledgerlens.llm.pseudonyms import replace_personal_data
 from ledgerlens.llm.secret_scan import secret_table
@@ -108,6 +109,11 @@ def page_texts(spark: SparkSession, root: str, model: Chain | None = None) -> Da
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language, over all documents."""
+    return mine_phrases(_read(spark, root, "documents"))
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Where every document holds secrets: counts of the three base kinds, a digest of their spans, and all spans."""
     found = secret_table(_read(spark, root, "documents"))

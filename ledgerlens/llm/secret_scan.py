@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.frames import BROADCAST_IDS, sent_if_small, stored
+from ledgerlens.llm.frames import stored
+from ledgerlens.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 from ledgerlens.session import fresh_folder
 from ledgerlens.sources.sinks import open_batch_table, write_batch_partition
 
@@ -46,6 +47,8 @@ RULES = (
     Rule("private", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
 )
 
+#: What a span and a content's address take in memory, for the choice of a join.
+SPAN_BYTES, CONTENT_BYTES = 48, 128
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 LEDGER_SCHEMA = T.StructType([
     T.StructField("content", T.StringType()),
@@ -98,7 +101,7 @@ def find_secrets(df: DataFrame, ledger: str, key_columns: Sequence[str] = ("doc_
     due = (addresses.groupBy("content").agg(F.min(place).alias("place")).join(searched, "content", "left")
            .where(F.coalesce(F.size("done"), F.lit(0)) < len(set(names)))
            .select(F.col("content").alias("due"), "place", F.coalesce("done", F.array().cast("array<string>")).alias("done")))
-    due = sent_if_small(stored(due, "due-contents"))
+    due = broadcast_if_small(stored(due, "due-contents"))
     searches = [F.when(~F.array_contains("done", rule.name), F.struct(F.lit(rule.name).alias("rule"),
                                                                       spans(F.col("text"), rule).alias("spans")))
                 for rule in rules]
@@ -114,8 +117,8 @@ def find_secrets(df: DataFrame, ledger: str, key_columns: Sequence[str] = ("doc_
              .select("content", F.transform("found", lambda x: F.struct(
                  kinds[x["rule"]].alias("kind"), x["start"].alias("start"), x["end"].alias("end"))).alias("secrets")))
     found = stored(found, "secrets")
-    size = found.agg(F.sum(F.size("secrets") + 1)).first()[0] or 0
-    joined = addresses.join(F.broadcast(found) if size <= BROADCAST_IDS else found, "content", "left")
+    size = found.agg(F.sum(F.size("secrets") * SPAN_BYTES + CONTENT_BYTES)).first()[0] or 0
+    joined = addresses.join(F.broadcast(found) if size <= DEFAULT_BROADCAST_BYTES else found, "content", "left")
     empty = F.array().cast(found.schema["secrets"].dataType)
     return joined.select(*[F.col(f"key_{i}").alias(c) for i, c in enumerate(key_columns)], "content",
                          F.coalesce("secrets", empty).alias("secrets"))
