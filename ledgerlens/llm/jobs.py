@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.alignment import link_table
 from ledgerlens.llm.leaks import find_leaks
 from ledgerlens.llm.near_text import near_duplicates
 from ledgerlens.llm.near_vectors import near_vectors
@@ -109,6 +110,12 @@ def page_texts(spark: SparkSession, root: str, model: Chain | None = None) -> Da
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def token_alignments(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a piece vocabulary align in every document."""
+    rows = link_table(_read(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return rows.withColumnRenamed("key", "doc_id")
+
+
 def document_phrases(spark: SparkSession, root: str) -> DataFrame:
     """The 2,000 strongest phrases of each language, over all documents."""
     return mine_phrases(_read(spark, root, "documents"))
