@@ -3,8 +3,8 @@
 Words get ids by frequency, and a phrase of two words is a pair of ids. Pairs fall into
 square tiles of the id plane: a tile with many pairs is counted by direct addressing, the
 others as sorted coordinates. Frequent pairs are ranked in turn, and two of them that
-overlap are a pair again: a phrase one word longer. Each pass reads the ids that the one
-before it wrote and leaves out what cannot be part of a frequent phrase.
+overlap are a pair again: a phrase one word longer. Each pass over the texts leaves out
+what cannot be part of a frequent phrase, and shuffles only packed counts.
 
 Only the most frequent ``RANKED`` entries of a level are sent to the tasks. Where there
 are more, the others keep their 62-bit names as ids and are counted all the same.
@@ -20,18 +20,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerlens.llm.frames import chunks, stored
+from ledgerlens.llm.frames import add_columns, chunks, stored
+from ledgerlens.llm.packing import packed, unpacked
 from ledgerlens.llm.words import mix, words
 
 #: Entries of a level that get ranks: 16 MB in each task.
 RANKED = 1 << 20
 #: Side of a tile, and the pairs from which counting it directly is worth its 8 MB.
 TILE, DENSE = 1 << 10, 1 << 17
-#: Ids that a task counts at a time, and that one row of an encoded table holds.
-BUFFER, RUN = 1 << 21, 1 << 14
-#: Distinct words that a task collects before it hands them on.
-WORDS = 1 << 18
+#: Ids that a task counts at a time.
+BUFFER = 1 << 21
+#: Pairs whose counts one group adds up, at most, and the least number of groups.
+GROUP_PAIRS, GROUPS = 1 << 21, 64
 
 BREAK = -1
 _NAMED = np.int64(1 << 62)
@@ -43,8 +45,6 @@ SEPARATORS[list(b" \t")] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
-PAIRS = "name long, left_name long, right_name long, n long, run array<long>"
-
 
 def _named(values: np.ndarray) -> np.ndarray:
     """64-bit hashes as names, which are larger than any rank."""
@@ -119,35 +119,65 @@ def _squeezed(ids: np.ndarray) -> np.ndarray:
     """Leave out breaks beside breaks, and ids without a neighbour."""
     alone = np.concatenate(([True], ids[:-1] < 0)) & np.concatenate((ids[1:] < 0, [True]))
     ids = np.where(alone, BREAK, ids)
-    return ids[np.concatenate(([True], (ids[1:] >= 0) | (ids[:-1] >= 0)))] if len(ids) else ids
-
-
-def _counted(runs: Iterator[np.ndarray], ranks: Ranks, keep: bool) -> Iterator[pa.RecordBatch]:
-    """Pairs of all runs as counts by name and, with ``keep``, the runs themselves."""
-    schema = pa.schema([(c, pa.int64()) for c in ("name", "left_name", "right_name", "n")] + [("run", pa.list_(pa.int64()))])
-
-    def flush(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        ids = _squeezed(np.concatenate([x for part in parts for x in (part, [BREAK])]))
-        left, right, n = count_pairs(ids)
-        left, right = ranks.named(left), ranks.named(right)
-        nothing = pa.nulls(len(n), pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([*map(pa.array, (pair_names(left, right), left, right, n)), nothing], schema=schema)
-        if keep:  # rows end where a break is, so that none cuts a phrase
-            breaks = np.flatnonzero(ids < 0)
-            cuts = np.unique(breaks[np.searchsorted(breaks, np.arange(RUN, len(ids), RUN))])
-            rows = np.split(ids, cuts)
-            empty = pa.nulls(len(rows), pa.int64())
-            yield pa.RecordBatch.from_arrays([empty] * 4 + [pa.array(rows, pa.list_(pa.int64()))], schema=schema)
-
-    parts, size = [], 0
-    for run in runs:
-        parts.append(run)
-        size += len(run)
-        if size >= BUFFER:
-            yield from flush(parts)
-            parts, size = [], 0
-    if size:
-        yield from flush(parts)
+    return ids[np.concatenate(([True], (ids[1:] >= 0) | (ids[:-1] >= 0)))]
+
+
+def _pair_counts(levels: list[Ranks], groups: int) -> Callable:
+    """Count the pairs of the last level's ids, and pack them by the group that adds them up."""
+    def flush(parts: list[np.ndarray]) -> pa.RecordBatch:
+        left, right, n = count_pairs(np.concatenate([x for part in parts for x in (part, [BREAK])]))
+        group = pair_names(left, right) % groups
+        order = np.lexsort((left, group))
+        left, right, n, group = left[order], right[order], n[order], group[order]
+        cuts = np.flatnonzero(np.diff(group, prepend=BREAK, append=groups))
+        spans = list(zip(cuts.tolist(), cuts[1:].tolist()))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(group[cuts[:-1]]), pa.array(np.diff(cuts)),
+             pa.array([packed(left[i:j], right[i:j], n[i:j]) for i, j in spans], pa.binary())],
+            names=["part", "length", "counts"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
+        for batch in batches:
+            at = 0
+            for texts in chunks(batch.column(1)):
+                parts.append(encoded(texts, batch.column(0).slice(at, len(texts)).to_pylist(), levels))
+                at, size = at + len(texts), size + len(parts[-1])
+                if size >= BUFFER:
+                    yield flush(parts)
+                    parts, size = [], 0
+        if size:
+            yield flush(parts)
+
+    return count
+
+
+def encoded(texts: pa.Array, langs: list[str], levels: list[Ranks]) -> np.ndarray:
+    """All phrases of as many words as there are levels, as ids in text order with breaks between pieces."""
+    _, names, first = word_names(texts, langs)
+    ids = _squeezed(np.insert(levels[0].ids(names), np.append(np.flatnonzero(first), len(names)), BREAK))
+    for shorter, ranks in zip(levels, levels[1:]):
+        both = (ids[:-1] >= 0) & (ids[1:] >= 0)
+        pairs = np.full(len(ids), BREAK)
+        pairs[:-1][both] = ranks.ids(pair_names(shorter.named(ids[:-1][both]), shorter.named(ids[1:][both])))
+        ids = _squeezed(pairs)
+    return ids
+
+
+def _added_up(ranks: Ranks, least: int) -> Callable:
+    """The frequent pairs of one group, by name."""
+    def add(table: pa.Table) -> pa.Table:
+        parts = zip(table["counts"], table["length"].to_pylist())
+        left, right, n = np.concatenate([unpacked(data.as_py(), length) for data, length in parts], axis=1)
+        order = np.lexsort((right, left))
+        left, right, n = left[order], right[order], n[order]
+        first = np.flatnonzero(np.append(True, (np.diff(left) != 0) | (np.diff(right) != 0)))
+        n = np.add.reduceat(n, first)
+        first, n = first[n >= least], n[n >= least]
+        left, right = ranks.named(left[first]), ranks.named(right[first])
+        return pa.table([pair_names(left, right), left, right, n], names=["name", "left_name", "right_name", "n"])
+
+    return add
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,38 +187,17 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             langs = batch.column(0).slice(at, len(texts)).to_pylist()
             at += len(texts)
             found, names, _ = word_names(texts, langs)
-            name, first, n = np.unique(names, return_index=True, return_counts=True)
+            _, first, n = np.unique(names, return_index=True, return_counts=True)
             data = _LOWER[found.data].tobytes()
             spans = zip(found.start[first].tolist(), found.end[first].tolist(), strict=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([langs[i] for i in found.row[first].tolist()], pa.string()),
-                 pa.array([data[a:b] for a, b in spans], pa.binary()).cast(pa.string()), pa.array(name), pa.array(n)],
-                names=["lang", "phrase", "name", "n"])
-
-
-def _first_pass(ranks: Ranks) -> Callable:
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in batches:
-            at = 0
-            for texts in chunks(batch.column(1)):
-                _, names, first = word_names(texts, batch.column(0).slice(at, len(texts)).to_pylist())
-                at += len(texts)
-                yield np.insert(ranks.ids(names), np.flatnonzero(first), BREAK)
+                 pa.array([data[a:b] for a, b in spans], pa.binary()).cast(pa.string()), pa.array(n)],
+                names=["lang", "phrase", "n"])
 
-    return lambda batches: _counted(runs(batches), ranks, keep=True)
-
-
-def _next_pass(shorter: Ranks, ranks: Ranks, keep: bool) -> Callable:
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in batches:
-            for ids in batch.column(0):
-                ids = ids.values.to_numpy()
-                both = (ids[:-1] >= 0) & (ids[1:] >= 0)
-                pairs = np.full(len(both), BREAK)
-                pairs[both] = ranks.ids(pair_names(shorter.named(ids[:-1][both]), shorter.named(ids[1:][both])))
-                yield pairs
 
-    return lambda batches: _counted(runs(batches), ranks, keep)
+def _name_words(batch: pa.RecordBatch) -> list[pa.Array]:
+    return [pa.array(word_names(batch.column(1), batch.column(0).to_pylist())[1])]
 
 
 def _ranks(level: DataFrame) -> Ranks:
@@ -210,27 +219,24 @@ def mine_phrases(df: DataFrame, text_column: str = "text", lang_column: str = "l
     """
     lang = F.coalesce(F.col(f"`{lang_column}`").cast("string"), F.lit("und")).alias("lang")
     texts = df.select(lang, F.col(f"`{text_column}`").cast("string").alias("text"))
-    counted = stored(texts.mapInArrow(_word_counts, "lang string, phrase string, name long, n long")
-                     .groupBy("lang", "phrase", "name").agg(F.sum("n").alias("n")), "word-counts")
+    counted = stored(texts.mapInArrow(_word_counts, "lang string, phrase string, n long")
+                     .groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "word-counts")
     totals = counted.groupBy("lang").agg(F.sum("n").alias("words"))
+    groups = max(GROUPS, (counted.agg(F.sum("n")).first()[0] or 0) // GROUP_PAIRS)
     # ``firsts`` and ``lasts`` hold how often the first and the last 1, 2, ... words of an entry occur.
-    level = stored(counted.where(F.col("n") >= least).withColumns({"firsts": F.array("n"), "lasts": F.array("n")}), "phrases-1")
-    shorter, ranks = None, _ranks(level)
-    levels, within = [], []
+    level = add_columns(counted.where(F.col("n") >= least), _name_words, T.StructType([T.StructField("name", T.LongType())]))
+    level = stored(level.withColumns({"firsts": F.array("n"), "lasts": F.array("n")}), "phrases-1")
+    ranks, levels, within = [_ranks(level)], [], []
     for size in range(2, longest + 1):
-        if shorter is None:
-            pairs = texts.mapInArrow(_first_pass(ranks), PAIRS)
-        else:
-            runs = pairs.where("run is not null").select("run")
-            pairs = runs.mapInArrow(_next_pass(shorter, ranks, keep=size < longest), PAIRS)
-        pairs = stored(pairs, f"pairs-{size}")
-        frequent = (pairs.where("name is not null").groupBy("name", "left_name", "right_name").agg(F.sum("n").alias("n"))
-                    .where(F.col("n") >= least))
+        pairs = texts.mapInArrow(_pair_counts(ranks, groups), "part long, length long, counts binary")
+        frequent = pairs.groupBy("part").applyInArrow(_added_up(ranks[-1], least),
+                                                      "name long, left_name long, right_name long, n long")
         longer = stored(_joined(frequent, level), f"phrases-{size}")
         levels.append(longer.drop("left_name", "right_name"))
         within += [longer.where(F.col("n") == F.element_at(parts, size - 1)).select(F.col(side).alias("name"))
                    for side, parts in (("left_name", "firsts"), ("right_name", "lasts"))]
-        level, shorter, ranks = longer, ranks, _ranks(longer)
+        level = longer
+        ranks.append(_ranks(longer))
 
     phrases = reduce(DataFrame.union, levels).join(reduce(DataFrame.union, within).distinct(), "name", "left_anti")
     scored = phrases.join(totals, "lang").withColumn("cut", _lowest_cut())

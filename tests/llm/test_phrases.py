@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlens.llm import phrases
@@ -66,26 +67,24 @@ def test_dense_and_sparse_tiles_count_alike(monkeypatch):
         assert len(set(zip(left, right))) == len(left) and dict(zip(zip(left, right), n)) == expected
 
 
-def test_handed_on_parts_lose_no_pair(monkeypatch):
-    """Counts and written runs are the same whether a task hands them on once or often."""
-    ids = np.random.default_rng(2).integers(-1, 5, 3000)
-    ranks = phrases.Ranks(np.arange(5) + (1 << 62), True)
-
-    def totals():
-        counts, again = Counter(), Counter()
-        for batch in phrases._counted(iter(np.split(ids, range(100, 3000, 100))), ranks, keep=True):
-            for row in batch.to_pylist():
-                if row["run"] is None:
-                    counts[row["left_name"], row["right_name"]] += row["n"]
-                else:
-                    again.update((a, b) for a, b in zip(row["run"], row["run"][1:]) if a >= 0 and b >= 0)
-        return counts, {(a + (1 << 62), b + (1 << 62)): n for (a, b), n in again.items()}
-
-    whole = totals()
-    assert whole[0] == whole[1]
-    monkeypatch.setattr(phrases, "BUFFER", 250)
-    monkeypatch.setattr(phrases, "RUN", 8)
-    assert totals() == whole
+@pytest.mark.parametrize("buffer", [phrases.BUFFER, 50])
+def test_packed_counts_add_up(monkeypatch, buffer):
+    """Pairs are counted alike whether a task hands on its counts once or often."""
+    monkeypatch.setattr(phrases, "BUFFER", buffer)
+    monkeypatch.setattr(phrases, "chunks", lambda column: (column.slice(i, 1) for i in range(len(column))))
+    texts = [text for _, text in corpus()]
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * len(texts)), pa.array(texts)], names=["lang", "text"])
+    _, names, _ = phrases.word_names(batch.column(1), ["en"] * len(texts))
+    ranks = phrases.Ranks(np.unique(names), True)
+    handed_on = pa.Table.from_batches(phrases._pair_counts([ranks], 3)(iter([batch])))
+    assert (len(handed_on) > 3) == (buffer == 50)
+    found = phrases._added_up(ranks, 1)(handed_on)
+    expected = Counter()
+    for text in texts:
+        for piece in re.split(r"[.,;:!?\x0a-\x0d]", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            expected.update(zip(words, words[1:]))
+    assert sorted(found["n"].to_pylist()) == sorted(expected.values())
 
 
 def test_no_texts_have_no_phrases(spark):
