@@ -14,7 +14,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import chain
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +32,8 @@ from ledgerlens.llm.packing import packed, unpacked
 SPACE = "▁"
 #: Texts of about this size share a block, whose links are looked up together.
 BLOCK_BYTES, ROW_BYTES = 16 << 20, 64
+#: Words after which a Python worker forgets them all and starts anew, at about 300 bytes each.
+REMEMBERED = 600_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -60,14 +62,18 @@ class Tokens(NamedTuple):
                       np.concatenate(([0], np.cumsum(counts[kept]))))
 
 
-def byte_ends(starts: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def byte_ends(starts: np.ndarray, ends: np.ndarray, sizes: np.ndarray, first: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """Where tokens of ``sizes`` bytes end, given the spans that their library reports for them.
 
-    A span as long as its token is a sure cut. The others follow the last such cut by their sizes.
+    A span as long as its token is a sure cut. The others follow the last such cut, or the
+    begin of their text, by their sizes. ``first`` is each text's first token.
     """
-    total = np.cumsum(sizes)
+    counts = np.diff(first)
+    total = np.append(0, np.cumsum(sizes))
+    begin, text_first = np.repeat(begins, counts), np.repeat(first[:-1], counts)
     sure = np.maximum.accumulate(np.where(ends - starts == sizes, np.arange(1, len(sizes) + 1), 0))
-    return np.append(0, ends)[sure] + total - np.append(0, total)[sure]
+    known = sure > text_first
+    return np.where(known, np.append(0, ends)[sure], begin) + total[1:] - total[np.where(known, sure, text_first)]
 
 
 class Aligner:
@@ -86,34 +92,43 @@ class Aligner:
         self.b_bytes = [bytes.fromhex(fallback(piece)[1]) if self.b.is_byte(i) else piece.replace(SPACE, " ").encode()
                         for i, piece in enumerate(pieces)]
         self.a_sizes, self.b_sizes = (np.array(list(map(len, x))) for x in (self.a_bytes, self.b_bytes))
+        # Where no token can reach across a single space, a text divides into words that are encoded once.
+        first = json.loads(vocabulary).get("pre_tokenizer") or {}
+        apart = (first.get("type") == "ByteLevel" and first.get("use_regex", True) and not json.loads(vocabulary).get("normalizer")
+                 and not any(SPACE in piece.lstrip(SPACE) for piece in pieces))
+        self.words = re.compile(rf"(?<=[^\s{SPACE}]) (?=[^\s{SPACE}])" if apart else r"(?!)").split
+        self.known: Words | None = None
         # Each id as text, followed by one of four marks.
         ids = range(max(len(entries), len(pieces)))
         self.written = np.array([[f"{i}{mark}" for i in ids] for mark in (",", "|", ";", "")], dtype=object)
 
+    def remembered(self) -> Words:
+        """The words that this worker knows, unless they have become too many."""
+        if self.known is None or len(self.known.number) > REMEMBERED:
+            self.known = Words(self)
+        return self.known
+
     def a_tokens(self, texts: list[str], data: list[bytes]) -> Tokens:
         encoded = self.a.encode_batch(texts, add_special_tokens=False)
-        ids, ends, first, before = [], [], [0], 0
-        for found, text, raw in zip(encoded, texts, data, strict=True):
-            ids.append(np.array(found.ids, dtype=np.int64))
-            spans = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(ids[-1])).reshape(-1, 2)
-            if len(raw) > len(text):  # from characters to bytes
-                starts = np.frombuffer(raw, np.uint8) & 0xC0 != 0x80
-                spans = np.append(np.flatnonzero(starts), len(raw))[spans]
-            ends.append(before + byte_ends(spans[:, 0], spans[:, 1], self.a_sizes[ids[-1]]))
-            before += len(raw)
-            first.append(first[-1] + len(ids[-1]))
-        return Tokens(np.concatenate(ids), np.concatenate(ends), np.array(first))
+        ids = [found.ids for found in encoded]
+        first = np.cumsum([0, *map(len, ids)])
+        ids = np.fromiter(chain.from_iterable(ids), np.int64, first[-1])
+        spans = np.fromiter(chain.from_iterable(chain.from_iterable(found.offsets for found in encoded)), np.int64, 2 * first[-1])
+        # From characters of each text to bytes of all texts.
+        joined = np.frombuffer(b"".join(data), np.uint8)
+        begins = np.append(np.flatnonzero(joined & 0xC0 != 0x80), len(joined))
+        before = np.cumsum([0, *map(len, texts)])[:-1]
+        spans = begins[spans.reshape(-1, 2) + np.repeat(before, np.diff(first))[:, None]]
+        return Tokens(ids, byte_ends(spans[:, 0], spans[:, 1], self.a_sizes[ids], first, begins[before]), first)
 
     def b_tokens(self, texts: list[str], data: list[bytes]) -> Tokens:
-        ids, ends, first, before = [], [], [0], 0
-        for found, raw in zip(self.b.encode([text[1:] for text in texts], return_type="proto", num_threads=1), data, strict=True):
-            pieces = found.pieces
-            ids.append(np.array([piece.id for piece in pieces], dtype=np.int64))
-            spans = np.array([piece.end for piece in pieces], dtype=np.int64) + 1  # the text has a space before it
-            ends.append(before + byte_ends(np.append(0, spans)[:-1], spans, self.b_sizes[ids[-1]]))
-            before += len(raw)
-            first.append(first[-1] + len(ids[-1]))
-        return Tokens(np.concatenate(ids), np.concatenate(ends), np.array(first))
+        encoded = [found.pieces for found in self.b.encode([text[1:] for text in texts], return_type="proto", num_threads=1)]
+        first = np.cumsum([0, *map(len, encoded)])
+        ids = np.array([piece.id for pieces in encoded for piece in pieces], dtype=np.int64)
+        begins = np.cumsum([0, *map(len, data)])[:-1]
+        ends = np.array([piece.end for pieces in encoded for piece in pieces], dtype=np.int64)
+        ends += np.repeat(begins, np.diff(first)) + 1  # each text has a space before it
+        return Tokens(ids, byte_ends(np.append(0, ends)[:-1], ends, self.b_sizes[ids], first, begins), first)
 
     def align(self, texts: list[str | None]) -> Alignment:
         """Align all texts; those that either tokenizer changes have no tokens."""
@@ -121,10 +136,14 @@ class Aligner:
         data = [text.encode() for text in spaced]
         both = [tokens(spaced, data) for tokens in (self.a_tokens, self.b_tokens)]
         kept = np.array([len(raw) > 1 for raw in data])
-        for tokens, known in zip(both, (self.a_bytes, self.b_bytes), strict=True):
-            ids, first = tokens.ids.tolist(), tokens.first.tolist()
-            kept &= [b"".join(map(known.__getitem__, ids[i:j])) == raw for i, j, raw in zip(first, first[1:], data, strict=False)]
-        sizes = np.array(list(map(len, data)))
+        sizes = np.array(list(map(len, data)), dtype=np.int64)
+        raw = np.frombuffer(b"".join(data), np.uint8)
+        for tokens, known, lengths in zip(both, (self.a_bytes, self.b_bytes), (self.a_sizes, self.b_sizes), strict=True):
+            kept &= np.diff(np.append(0, np.cumsum(lengths[tokens.ids]))[tokens.first]) == sizes
+            ids = tokens.ids[np.repeat(kept, np.diff(tokens.first))].tolist()
+            given_back = np.frombuffer(b"".join(map(known.__getitem__, ids)), np.uint8)
+            differing = np.append(0, np.cumsum(given_back != raw[np.repeat(kept, sizes)]))
+            kept[kept] = np.diff(differing[np.append(0, np.cumsum(sizes[kept]))]) == 0
         return Alignment(kept, np.cumsum(sizes[kept]), *(tokens.of(kept, sizes) for tokens in both))
 
     def groups(self, found: Alignment) -> list[str]:
@@ -214,7 +233,7 @@ def link_table(df: DataFrame, vocabulary_path: str, model_path: str, key_column:
     how often each link's pair of ids is linked in all texts, and ``n_best``, the links whose
     pair is the most frequent one of its B id. Keys may be null or repeated.
 
-    Texts are encoded once. Those of a block are kept together with their links, and the
+    A Python worker encodes a word once as long as it remembers it. The texts of a block are kept together with their links, and the
     counts that a block needs are brought to it, so neither all counts nor all links ever
     meet in one place.
     """
@@ -225,7 +244,7 @@ def link_table(df: DataFrame, vocabulary_path: str, model_path: str, key_column:
         for batch in batches:
             at = 0
             for texts in chunks(batch.column(1)):
-                yield _aligned(both, batch.column(0).slice(at, len(texts)), texts.to_pylist(), part + size // BLOCK_BYTES)
+                yield _aligned(both.remembered(), batch.column(0).slice(at, len(texts)), texts.to_pylist(), part + size // BLOCK_BYTES)
                 at, size = at + len(texts), size + texts.nbytes + ROW_BYTES * len(texts)
 
     texts = df.select(F.col(f"`{key_column}`").alias("key"), F.col(f"`{text_column}`").cast("string").alias("text"))
@@ -239,23 +258,56 @@ def link_table(df: DataFrame, vocabulary_path: str, model_path: str, key_column:
     return aligned.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_counted, COUNTED.format(key=key))
 
 
-def _aligned(both: Aligner, keys: pa.Array, texts: list[str | None], block: int) -> pa.RecordBatch:
-    found = both.align(texts)
-    text, a, b = found.links()
-    order = np.lexsort((b, a, text))
-    text, a, b = text[order], a[order], b[order]
-    new = np.flatnonzero(np.diff(text, prepend=-1) | np.diff(a, prepend=-1) | np.diff(b, prepend=-1))
-    times = np.diff(np.append(new, len(text)))
-    text, a, b = text[new], a[new], b[new]
-    cuts = np.searchsorted(text, np.arange(len(found.text_ends) + 1)).tolist()
-    links = iter([packed(a[i:j], b[i:j], times[i:j]) for i, j in zip(cuts, cuts[1:])])
-    groups = np.diff(np.searchsorted(found.common, np.append(0, found.text_ends), side="right"))
-    n_a, n_b = np.diff(found.a.first), np.diff(found.b.first)
-    numbers = [found.spread(x) for x in (n_a, n_b, groups, n_a + n_b - groups)]
-    digests = [sha256(x.encode()).hexdigest() if x else "" for x in both.groups(found)]
+class Words:
+    """What is known of the words met so far: numbers of tokens and groups, groups as text, and links."""
+
+    def __init__(self, both: Aligner):
+        self.both = both
+        self.number: dict[str, int] = {}
+        self.groups: list[str] = []
+        self.counts = np.empty((4, 0), dtype=np.int64)  # A tokens, B tokens, groups, and 1 if a tokenizer changes the word
+        self.links = np.empty((2, 0), dtype=np.int64)
+
+    def numbers(self, texts: list[str | None]) -> list[list[int]]:
+        """Each text as numbers of its words, after aligning those that are new."""
+        known, number = len(self.number), self.number
+        split = [[number.setdefault(word, len(number)) for word in self.both.words(text)] if text else [] for text in texts]
+        if len(number) > known:
+            found = self.both.align(list(islice(number, known, None)))
+            groups = np.diff(np.searchsorted(found.common, np.append(0, found.text_ends), side="right"))
+            counts = [found.spread(x) for x in (np.diff(found.a.first), np.diff(found.b.first), groups)]
+            self.counts = np.concatenate((self.counts, [*counts, ~found.kept]), axis=1)
+            self.links = np.concatenate((self.links, found.links()[1:]), axis=1)
+            self.groups += self.both.groups(found)
+        return split
+
+
+def _aligned(known: Words, keys: pa.Array, texts: list[str | None], block: int) -> pa.RecordBatch:
+    """Put the texts together from their words, each of which is aligned once."""
+    split = known.numbers(texts)
+    word, ends = np.fromiter(chain.from_iterable(split), np.int64), np.cumsum([0, *map(len, split)])
+
+    def added(values: np.ndarray) -> np.ndarray:
+        return np.diff(np.append(0, np.cumsum(values[word]))[ends])
+
+    n_a, n_b, n_groups, changed = known.counts
+    whole = (added(changed) == 0) & (np.diff(ends) > 0)
+    numbers = [np.where(whole, added(x), 0) for x in (n_a, n_b, n_groups, n_a + n_b - n_groups)]
+    digests = [sha256(";".join(map(known.groups.__getitem__, words)).encode()).hexdigest() if kept else ""
+               for words, kept in zip(split, whole.tolist(), strict=True)]
+
+    # Links of all occurrences, as one number for text, A id and B id.
+    a, b = known.links
+    n_links = n_a + n_b - n_groups
+    size = n_links[word]
+    at = np.repeat(np.append(0, np.cumsum(n_links))[word] - np.append(0, np.cumsum(size))[:-1], size) + np.arange(size.sum())
+    text = np.repeat(np.repeat(np.arange(len(texts)), np.diff(ends)), size)
+    links, times = np.unique((text << 42 | (a << 21 | b)[at])[whole[text]], return_counts=True)
+    cuts = np.searchsorted(links, np.arange(len(texts) + 1) << 42).tolist()
+    a, b = links >> 21 & 0x1FFFFF, links & 0x1FFFFF
     return pa.RecordBatch.from_arrays(
-        [keys, *map(pa.array, numbers), pa.array(digests, pa.string()), pa.array(np.full(len(texts), block)),
-         pa.array(found.spread(np.diff(cuts))), pa.array([next(links) if kept else b"" for kept in found.kept.tolist()], pa.binary())],
+        [keys, *map(pa.array, numbers), pa.array(digests, pa.string()), pa.array(np.full(len(texts), block)), pa.array(np.diff(cuts)),
+         pa.array([packed(a[i:j], b[i:j], times[i:j]) if i < j else b"" for i, j in zip(cuts, cuts[1:])], pa.binary())],
         names=["key", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "block", "pairs", "links"])
 
 
