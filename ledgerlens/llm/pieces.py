@@ -103,7 +103,8 @@ class MergeTable:
 class PieceEncoder:
     """A merge-type sentencepiece model given as the bytes of its file."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, remembered: int = REMEMBERED):
+        self.remembered = remembered
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = self.library.get_piece_size()
         special = (self.library.is_control, self.library.is_unknown, self.library.is_byte, self.library.is_unused)
@@ -158,7 +159,7 @@ class PieceEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Encode the words that are not remembered, and compare them with the library's encoding."""
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.older, self.known = self.known, {}
         new = words.difference(self.known)
         met = new.intersection(self.older)
@@ -183,17 +184,21 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(model: bytes) -> PieceEncoder:
+def encoder(model: bytes, remembered: int) -> PieceEncoder:
     """The worker's encoder, kept from batch to batch."""
-    return PieceEncoder(model)
+    return PieceEncoder(model, remembered)
+
 
 ADDED = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())),
                       T.StructField("decoded", T.StringType()),
                       T.StructField("encoders_agree", T.BooleanType())])
 
 
-def encode_pieces(df: DataFrame, model_path: str, text_column: str = "text") -> DataFrame:
-    """Add ``ids`` (with an end id), ``decoded`` and ``encoders_agree`` to every row.
+def encode_pieces(df: DataFrame, model_path: str, text_column: str = "text", decode: bool = True,
+                  remembered: int = REMEMBERED) -> DataFrame:
+    """Add ``ids`` (with an end id), ``decoded`` and ``encoders_agree`` to every row, in place of columns of these names.
+
+    Without ``decode``, ``decoded`` is null. Fewer ``remembered`` words take less memory and more time.
 
     A null text counts as empty and gives the end id alone. Where the agenda and the
     library ever differ, ``encoders_agree`` is false and ``ids`` are the library's.
@@ -204,13 +209,14 @@ def encode_pieces(df: DataFrame, model_path: str, text_column: str = "text") ->
     at = df.columns.index(text_column)
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        pieces = encoder(model)
+        pieces = encoder(model, remembered)
         encoded, agree, decoded = [], [], []
         for part in chunks(batch.column(at)):
             ids, same = pieces.encode([text or "" for text in part.to_pylist()])
             encoded += ids
             agree += same
-            decoded += pieces.library.decode([np.frombuffer(x, np.int32).tolist() for x in ids], num_threads=1)
+            decoded += (pieces.library.decode([np.frombuffer(x, np.int32).tolist() for x in ids], num_threads=1)
+                        if decode else [None] * len(ids))
         ends = np.cumsum([0, *(len(x) // 4 for x in encoded)]).astype(np.int32)
         ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
         return [ids, pa.array(decoded, pa.string()), pa.array(agree, pa.bool_())]
