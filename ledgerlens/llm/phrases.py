@@ -31,7 +31,7 @@ RANKED = 1 << 20
 #: Side of a tile, and the pairs from which counting it directly is worth its 8 MB.
 TILE, DENSE = 1 << 10, 1 << 17
 #: Ids that a task counts at a time.
-BUFFER = 1 << 21
+BUFFER = 1 << 20
 #: Pairs whose counts one group adds up, at most, and the least number of groups.
 GROUP_PAIRS, GROUPS = 1 << 21, 64
 
