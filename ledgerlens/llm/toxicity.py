@@ -83,6 +83,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     """Train on the texts of at most ``training_rows`` labels 0 and 1; other labels are left out.
 
     The labels are drawn before they meet the texts, so these stay where they are.
+    Without any labelled text there is nothing to learn, which is an error: a model without
+    weights would call every text as likely toxic as not.
     """
     drawn = (labels.where(F.col(label_column).isin(0, 1)).select(id_column, label_column)
              .orderBy(F.xxhash64(id_column), id_column).limit(training_rows))
@@ -99,6 +101,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                                              names=["features", "label"])
 
     table = rows.mapInArrow(run, "features array<int>, label int").toArrow()
+    if not len(table):
+        raise ValueError("no text has a label 0 or 1 to train on")
     examples = [row.values.to_numpy() for row in table["features"]]
     return train(examples, table["label"].to_numpy())
 
