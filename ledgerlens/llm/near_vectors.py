@@ -107,6 +107,8 @@ def fit_grid(sample: np.ndarray, cells: float, cosine: float, recall: float) ->
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     """Unit vectors in double precision."""
     values = column.combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
+    # A power of two keeps every digit, and squares of very large or small components stay in range.
+    values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1))[1][:, None])
     return values / np.linalg.norm(values, axis=1)[:, None]
 
 
@@ -123,10 +125,10 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("string").alias("label"),
                           F.col(vector_column).cast("array<double>").alias("vector"))
-    limit = F.lit(1e150)
+    limit = F.lit(float("inf"))
     usable = (F.col("id").isNotNull() & F.col("label").isNotNull() & (F.size("vector") > 0)
               & F.coalesce(F.forall("vector", lambda x: F.coalesce(F.abs(x) < limit, F.lit(False))), F.lit(False))
-              & F.coalesce(F.exists("vector", lambda x: F.abs(x) > 1e-150), F.lit(False)))
+              & F.coalesce(F.exists("vector", lambda x: F.abs(x) > 0), F.lit(False)))
     distinct = stored(rows.where(usable).groupBy("label", "vector")
                       .agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
     tallies, links = [], []
@@ -179,7 +181,7 @@ def _compare(distinct: DataFrame, cosine: float, recall: float, cell: int, block
     asking = placed.withColumn("ask", spread["asks"][0]).withColumn("store", spread["stores"][1])
     stored_rows = (placed.where("cell = home").withColumn("store", spread["stores"][0])
                    .withColumn("ask", spread["asks"][1]))
-    keys, carried = ["label", "cell", "store", "ask"], ["id", "copies", "vector"]
+    keys, carried = ["label", "cell", "store", "ask"], ["id", "copies", "vector", "home"]
     met = (asking.select(*keys, *carried, F.lit(True).alias("asks"))
            .union(stored_rows.select(*keys, *carried, F.lit(False).alias("asks"))))
 
@@ -187,14 +189,19 @@ def _compare(distinct: DataFrame, cosine: float, recall: float, cell: int, block
         ask, store = table.filter(table["asks"]), table.filter(pc.invert(table["asks"]))
         ids, others = ask["id"].to_numpy(), store["id"].to_numpy()
         copies, near, links = store["copies"].to_numpy(), [], []
-        root = {}
+        root, unasked = {}, np.zeros(len(others), np.int64)
         if len(ids) and len(others):
             stored_unit = _matrix(store["vector"])
+            homes, own_copies = ask["home"].to_numpy(), ask["copies"].to_numpy()
+            left, right = grid.bounds(stored_unit)
             for i, row in enumerate(_matrix(ask["vector"]) @ stored_unit.T >= cosine):
                 row &= others != ids[i]
                 near.append(int(copies[row].sum()))
+                # Stored vectors that don't visit the asking one's home cell never ask for it: count it for them here.
+                a, b = divmod(int(homes[i]), len(grid.right))
+                unasked[row & (right[:, b] > grid.reach - left[:, a])] += own_copies[i]
                 links += _joined(root, int(ids[i]), others[row].tolist())
-        asked = [(int(i), n) for i, n in zip(ids, near, strict=False) if n]
+        asked = [(int(i), int(n)) for i, n in [*zip(ids, near, strict=False), *zip(others, unasked, strict=True)] if n]
         return pa.table({"id": pa.array([i for i, _ in asked] + [i for i, _ in links], pa.int64()),
                          "near": pa.array([n for _, n in asked] + [None] * len(links), pa.int64()),
                          "other": pa.array([None] * len(asked) + [j for _, j in links], pa.int64())})

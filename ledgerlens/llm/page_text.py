@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -65,12 +66,22 @@ class Block(NamedTuple):
     tags: frozenset[str]
 
 
+class _Open(NamedTuple):
+    """An open element with all names and tags around its content; equal ones are shared, not copied."""
+
+    tag: str
+    names: dict[str, None]
+    tags: frozenset[str]
+    in_link: bool
+
+
 class _Blocks(HTMLParser):
     """Collects a page's blocks; elements that were never closed end with the one around them."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.open: list[_Open] = []
+        self.count: Counter[str] = Counter()
         self.silent = 0
         self.parts: list[str] = []
         self.linked = 0
@@ -78,18 +89,22 @@ class _Blocks(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            names = tuple(dict.fromkeys(name for _, own in self.open for name in own))
-            self.found.append(Block(text, names, self.linked / len(text), frozenset(tag for tag, _ in self.open)))
+            around = self.open[-1] if self.open else OUTSIDE
+            self.found.append(Block(text, tuple(around.names), self.linked / len(text), around.tags))
         self.parts.clear()
         self.linked = 0
 
     def _close(self, tag: str, within: frozenset[str] = frozenset()) -> None:
+        if not self.count[tag]:
+            return
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self.silent -= sum(name in SILENT for name, _ in self.open[i:])
+            if self.open[i].tag == tag:
+                closed = [element.tag for element in self.open[i:]]
+                self.silent -= sum(name in SILENT for name in closed)
+                self.count.subtract(closed)
                 del self.open[i:]
                 return
-            if self.open[i][0] in within:
+            if self.open[i].tag in within:
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -103,7 +118,11 @@ class _Blocks(HTMLParser):
         if tag not in VOID:
             words = [word for key, value in attrs if key in ("class", "id", "role") and value
                      for word in re.findall("[a-z]+", value.lower())]
-            self.open.append((tag, (tag, *words)))
+            around, own = self.open[-1] if self.open else OUTSIDE, dict.fromkeys((tag, *words))
+            self.open.append(_Open(
+                tag, around.names if own.keys() <= around.names.keys() else around.names | own,
+                around.tags if tag in around.tags else around.tags | {tag}, around.in_link or tag == "a"))
+            self.count[tag] += 1
             self.silent += tag in SILENT
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -119,10 +138,13 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.silent:
             self.parts.append(data)
-            if any(tag == "a" for tag, _ in self.open):
+            if self.open and self.open[-1].in_link:
                 self.linked += len(data)
 
 
+OUTSIDE = _Open("", {}, frozenset(), False)
+
+
 def blocks(html: str) -> list[Block]:
     """The page's text blocks in order, without scripts, styles and comments."""
     parser = _Blocks()

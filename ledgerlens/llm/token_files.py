@@ -297,14 +297,20 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             .mapInArrow(read, "file string, key long, start long, n_tokens long, ids_crc32 long"))
 
 
+def full_address(spark: SparkSession, folder: str) -> str:
+    """The folder with its file system; one without any lies in the cluster's default file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    uri = system.makeQualified(path).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"
+
+
 def token_table(df: DataFrame, vocabulary_path: str, end_id: int, **columns: str) -> DataFrame:
     """Write ``df`` as token files in a new shared folder and read the documents back.
 
     ``start`` counts the ids of all documents before, over all files.
     """
-    folder = fresh_folder(df.sparkSession, "tokens")
-    if folder.startswith("/"):
-        folder = f"file://{folder}"
+    folder = full_address(df.sparkSession, fresh_folder(df.sparkSession, "tokens"))
     files = write_token_files(df, folder, vocabulary_path, end_id, **columns)
     documents = read_token_files(df.sparkSession, folder)
     return (documents.join(files.withColumnRenamed("start", "before"), "file")

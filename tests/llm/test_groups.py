@@ -67,6 +67,29 @@ def test_near_vectors_equal_brute_force(spark):
     assert near_vectors(df.limit(0)).count() == 0
 
 
+def test_both_ends_of_a_link_count_it(spark):
+    rng = np.random.default_rng(8)
+    first = rng.standard_normal((600, 16))
+    first /= np.linalg.norm(first, axis=1)[:, None]
+    aside = rng.standard_normal(first.shape)
+    aside -= (aside * first).sum(1)[:, None] * first
+    aside /= np.linalg.norm(aside, axis=1)[:, None]
+    second = 0.931 * first + np.sqrt(1 - 0.931**2) * aside
+    df = spark.createDataFrame([(i, "a", v.tolist()) for i, v in enumerate(np.concatenate((first, second)))],
+                               "vec_id long, label string, embedding array<double>")
+    links = {row.id: row.n_links for row in near_vectors(df, cell=10, recall=0.7).collect()}
+    ends = [(links[i], links[i + 600]) for i in range(600)]
+    assert all(a == b for a, b in ends) and sum(a for a, _ in ends) > 400
+
+
+def test_very_large_and_small_components_link(spark):
+    df = spark.createDataFrame([(0, "a", [1e200, 0.0]), (1, "a", [1e200, 1e190]), (2, "a", [1e-200, 0.0]),
+                                (3, "a", [float("inf"), 0.0]), (4, "a", [float("nan"), 1.0]), (5, "a", [0.0, 0.0])],
+                               "vec_id long, label string, embedding array<double>")
+    found = {row.id: (row.n_links, row.component_id) for row in near_vectors(df).collect()}
+    assert found == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (0, 3), 4: (0, 4), 5: (0, 5)}
+
+
 def test_leaks_of_exact_and_edited_items(spark):
     draw = np.random.default_rng(3)
     items = [[f"w{draw.integers(400)}" for _ in range(40)] for _ in range(6)]
