@@ -104,3 +104,40 @@ def unusual_payments(tx: DataFrame, span: timedelta = HISTORY_SPAN, min_history:
     return known.where(unusual).select(
         "transaction_id", "sender_account_id", "timestamp", "amount", F.col("_count").alias("history_count"),
         exact_mean(total, F.col("_count")).cast("decimal(14,6)").alias("history_average"))
+
+
+def trace_money(tx: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Accounts that money from flagged accounts may have reached, over any number of payments.
+
+    ``flagged`` has ``account_id`` and ``flagged_at``. Payments of a flagged account count
+    from that time on, those of an account that was reached only after it was.
+
+    Each pass follows the payments that the pass before opened up: those of accounts
+    reached for the first time, or earlier than known. A payment is followed once, so all
+    passes together combine no more rows than there are payments. The accounts known after
+    each pass are written, and the next one starts from there.
+    """
+    paid = stored(transfers(tx).select(
+        F.col("sender_account_id").alias("payer"), F.col("receiver_account_id").alias("payee"),
+        F.unix_micros("timestamp").alias("at"), "amount"), "traceable-payments")
+    # An account's payments are traced from the microsecond "since"; those from "before" on were followed already.
+    known = stored(flagged.dropna().groupBy("account_id").agg(F.unix_micros(F.min("flagged_at")).alias("since")).select(
+        "account_id", "since", F.lit(None).cast("long").alias("before"), F.lit(None).cast("int").alias("away")), "traced")
+    away = 0
+    moved = F.col("before").isNull() | (F.col("since") < F.col("before"))
+    while not known.where(moved).isEmpty():
+        away += 1
+        opened = known.where(moved).select("account_id", "since", "before")
+        reached = (paid.join(opened, (F.col("payer") == F.col("account_id")) & (F.col("at") >= F.col("since"))
+                             & (F.col("before").isNull() | (F.col("at") < F.col("before"))))
+                   .groupBy(F.col("payee").alias("account_id")).agg((F.min("at") + 1).alias("reached")))
+        known = stored(known.join(reached, "account_id", "full").select(
+            "account_id", F.least("since", "reached").alias("since"), F.col("since").alias("before"),
+            F.coalesce("away", F.when(F.col("reached").isNotNull(), away)).alias("away")), "traced")
+
+    traced = (paid.join(known.select("account_id", "since"), (F.col("payer") == F.col("account_id")) & (F.col("at") >= F.col("since")))
+              .groupBy("payee").agg(F.min("at").alias("first"), F.count("*").alias("traced_payments"),
+                                    F.sum("amount").cast("decimal(20,2)").alias("traced_amount")))
+    return traced.join(known.select("account_id", "away"), F.col("payee") == F.col("account_id")).select(
+        "account_id", F.col("away").alias("payments_away"), F.timestamp_micros("first").alias("first_reached_at"),
+        "traced_payments", "traced_amount")

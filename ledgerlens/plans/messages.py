@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.operators import feed
 from ledgerlens.plans import inputs
 from ledgerlens.session import fresh_folder
 from ledgerlens.sources import messages as codec
@@ -45,3 +46,9 @@ def publish_transaction_feed(spark: SparkSession, root: str, folder: str | None
     out = folder or fresh_folder(spark, "feed")
     publish_messages(codec.encode_messages(inputs.ledger(spark, root)), folder=out)
     return read_published(spark, out)
+
+
+def feed_health(spark: SparkSession, root: str) -> DataFrame:
+    """Lost, rejected, repeated and late topic records by partition and hour."""
+    inputs.start(spark)
+    return feed.feed_health(inputs.messages(spark, root))

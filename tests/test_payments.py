@@ -9,7 +9,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.payments import circular_payments, payment_steps, ranked_steps, unusual_payments
+from ledgerlens.operators.payments import circular_payments, payment_steps, ranked_steps, trace_money, unusual_payments
 
 START = dt.datetime(2024, 12, 1)
 SCHEMA = ("transaction_id string, timestamp timestamp, sender_account_id string, receiver_account_id string, "
@@ -94,3 +94,44 @@ def test_unusual_payments_keep_to_scale(spark):
     scaled = tx.withColumn("amount", (F.col("amount") * 7).cast("decimal(10,2)"))
     assert ({r.transaction_id for r in unusual_payments(tx).collect()}
             == {r.transaction_id for r in unusual_payments(scaled).collect()})
+
+
+def brute_force_trace(rows, flags):
+    """Follow single payments until nothing new is traced; then count the hops level by level."""
+    paid = [(a, b, at, amount) for _, at, a, b, amount in rows if b is not None and a != b and amount > 0]
+    level = {i for i, (a, _, at, _) in enumerate(paid) if a in flags and flags[a] <= at}
+    traced, away, hops = set(level), {}, 1
+    while level:
+        for i in level:
+            away.setdefault(paid[i][1], hops)
+        level = {j for i in level for j, (a, _, at, _) in enumerate(paid) if a == paid[i][1] and at > paid[i][2]} - traced
+        traced |= level
+        hops += 1
+    found = {}
+    for i in traced:
+        _, b, at, amount = paid[i]
+        first, count, total = found.get(b, (at, 0, 0))
+        found[b] = min(first, at), count + 1, total + amount
+    return {b: (away[b], *rest) for b, rest in found.items()}
+
+
+def traced_rows(spark, rows, flags):
+    flagged = spark.createDataFrame(list(flags.items()), "account_id string, flagged_at timestamp")
+    return {row[0]: tuple(row[1:]) for row in trace_money(spark.createDataFrame(rows, SCHEMA), flagged).collect()}
+
+
+def test_traced_money_equals_brute_force(spark):
+    rows = [(i, at.replace(hour=0, minute=0), a, b, amount) for i, at, a, b, amount in hub_ledger(120) if "HUB" not in (a, b)]
+    flags = {"A3": START + dt.timedelta(days=2), "A7": START, "absent": START}
+    found = traced_rows(spark, rows, flags)
+    assert found == brute_force_trace(rows, flags) and max(away for away, *_ in found.values()) > 2
+    assert found.keys() >= traced_rows(spark, rows, {"A7": START}).keys()
+
+
+def test_long_chains_are_followed_and_equal_times_end_them(spark):
+    minute = dt.timedelta(minutes=1)
+    rows = [(f"t{i}", START + i * minute, f"B{i}", f"B{i + 1}", Decimal(1)) for i in range(9)]
+    rows += [("same", START + 8 * minute, "B9", "C", Decimal(1)), ("back", START + 20 * minute, "B9", "B0", Decimal(2))]
+    found = traced_rows(spark, rows, {"B0": START})
+    assert {b: away for b, (away, *_) in found.items()} == {**{f"B{i}": i for i in range(1, 10)}, "B0": 10}
+    assert traced_rows(spark, rows, {}) == {}
