@@ -61,7 +61,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = fresh_folder(spark, purpose)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression="zstd")
     return spark.read.schema(df.schema).parquet(folder)
 
 
