@@ -30,6 +30,8 @@ SPACE = "▁"
 REMEMBERED = 200_000
 #: Runs that merge side by side, and characters that each may have.
 ROWS, SHORT = 8_000, 32
+#: New words that the library encodes as one text.
+GROUP = 16
 
 
 def cuts(pieces: Iterable[str]) -> tuple[str, str]:
@@ -44,12 +46,16 @@ def cuts(pieces: Iterable[str]) -> tuple[str, str]:
     return (words if words in fitting else whole), fitting[0]
 
 
+#: The rank of two symbols that form no piece.
+NEVER = np.iinfo(np.int32).max
+
+
 class MergeTable:
     """Merges many runs at once; every character of theirs must be a piece."""
 
     def __init__(self, ids: dict[str, int], ranks: dict[str, float]):
         self.size = max(ids.values()) + 2
-        self.characters = np.full(0x110000, -1)
+        self.characters = np.full(0x110000, -1, np.int32)
         pairs = {}
         for piece, number in ids.items():
             if len(piece) == 1 and piece != "\0":
@@ -59,34 +65,36 @@ class MergeTable:
                 if left is not None and right is not None:
                     pairs[left * self.size + right + 1] = number
         self.pairs = np.array([*sorted(pairs), np.iinfo(np.int64).max])
-        self.joined = np.array([*(pairs[key] for key in sorted(pairs)), -1])
-        self.ranks = np.full(self.size, np.inf)  # the last one stands for "no piece", -1
+        self.joined = np.array([*(pairs[key] for key in sorted(pairs)), -1], np.int32)
+        self.ranks = np.full(self.size, NEVER, np.int32)  # the last one stands for "no piece", -1
+        places = {rank: place for place, rank in enumerate(sorted(set(ranks.values())))}
         for piece, number in ids.items():
-            self.ranks[number] = ranks[piece]
+            self.ranks[number] = places[ranks[piece]]
 
     def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that each two symbols form, or -1."""
-        key = left * self.size + right + 1
+        key = left.astype(np.int64) * self.size + right + 1
         at = np.searchsorted(self.pairs, key)
         return np.where(self.pairs[at] == key, self.joined[at], -1)
 
     def merge(self, runs: list[str]) -> dict[str, bytes]:
         """The ids of the runs that consist of known characters."""
-        codes = np.array(runs, dtype=f"U{SHORT}").view(np.uint32).reshape(-1, SHORT)
+        width = max(map(len, runs))
+        codes = np.array(runs, dtype=f"U{width}").view(np.uint32).reshape(-1, width)
         # One more column, always empty, is the neighbour of the first and the last symbol.
         symbols = np.pad(self.characters[codes], ((0, 0), (0, 1)), constant_values=-1)
         known = (symbols >= 0).sum(axis=1) == np.fromiter(map(len, runs), int, len(runs))
-        after = np.tile(np.arange(1, SHORT + 2), (len(runs), 1))
+        after = np.tile(np.arange(1, width + 2), (len(runs), 1))
         before = after - 2
         formed = np.full_like(symbols, -1)
         formed[:, :-1] = self.join(symbols[:, :-1], symbols[:, 1:])
         agenda, rows = self.ranks[formed], np.flatnonzero(known)
         while len(rows):
             left = agenda[rows].argmin(axis=1)
-            due = agenda[rows, left] < np.inf
+            due = agenda[rows, left] < NEVER
             rows, left = rows[due], left[due]
             right, piece = after[rows, left], formed[rows, left]
-            symbols[rows, left], symbols[rows, right], agenda[rows, right] = piece, -1, np.inf
+            symbols[rows, left], symbols[rows, right], agenda[rows, right] = piece, -1, NEVER
             after[rows, left] = following = after[rows, right]
             before[rows, following] = left
             previous = before[rows, left]
@@ -94,7 +102,7 @@ class MergeTable:
                              (previous, self.join(symbols[rows, previous], piece))):
                 formed[rows, at], agenda[rows, at] = pair, self.ranks[pair]
         kept = symbols >= 0
-        data = symbols[kept].astype(np.int32).tobytes()
+        data = symbols[kept].tobytes()
         ends = (4 * kept.sum(axis=1).cumsum()).tolist()
         return {run: data[begin:end] for run, begin, end, fine in
                 zip(runs, [0, *ends], ends, known.tolist(), strict=False) if fine}
@@ -152,7 +160,7 @@ class PieceEncoder:
         return ids.tobytes()
 
     def _merge_all(self, runs: set[str]) -> dict[str, bytes]:
-        short, merged = [run for run in runs if len(run) <= SHORT], {}
+        short, merged = sorted((run for run in runs if len(run) <= SHORT), key=len), {}
         for begin in range(0, len(short), ROWS):
             merged |= self.table.merge(short[begin:begin + ROWS])
         return merged | {run: self.merge(run) for run in runs.difference(merged)}
@@ -168,13 +176,25 @@ class PieceEncoder:
         runs = list(map(self.runs, new))
         merged = self._merge_all(set().union(*runs))
         self.known.update((word, b"".join(map(merged.__getitem__, parts))) for word, parts in zip(new, runs, strict=True))
-        checked = [word for word in new if word != SPACE]  # alone it has no plain form
-        plain = [word.removeprefix(SPACE).replace(SPACE, " ") for word in checked]
-        for word, ids in zip(checked, self.library.encode(plain, num_threads=1), strict=True):
-            if self.known[word] != (expected := array("i", ids).tobytes()):
+        checked, rest = [], []
+        for word in new:
+            (checked if word[0] == SPACE != word[-1] else rest).append(word)
+        # Words that begin with a space mark stay apart when put together, so a few make one text to check.
+        groups = [checked[i:i + GROUP] for i in range(0, len(checked), GROUP)]
+        for group, expected in zip(groups, self._from_library(map("".join, groups)), strict=True):
+            if b"".join(map(self.known.__getitem__, group)) != expected:
+                rest += group
+        rest = [word for word in rest if word != SPACE]  # alone it has no plain form
+        for word, expected in zip(rest, self._from_library(rest), strict=True):
+            if self.known[word] != expected:
                 self.differing.add(word)
                 self.known[word] = expected
 
+    def _from_library(self, marked: Iterable[str]) -> list[bytes]:
+        """The library's ids of texts in which space marks stand for spaces."""
+        plain = [text.removeprefix(SPACE).replace(SPACE, " ") for text in marked]
+        return [array("i", ids).tobytes() for ids in self.library.encode(plain, num_threads=1)]
+
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
         """Ids of each text as 32-bit integers with the end id, and whether both encoders agreed."""
         split = [self.words(text.replace(" ", SPACE)) for text in self.library.normalize(texts)]
