@@ -54,19 +54,23 @@ def kafka_source_options(given: Mapping[str, str], max_records_per_batch: int) -
 
 def read_topic_stream(spark: SparkSession, *, kafka_options: Mapping[str, str] | None = None,
                       folder: str | None = None, max_records_per_batch: int = 1_000_000,
-                      max_files_per_batch: int = 1) -> DataFrame:
+                      max_files_per_batch: int = 1, max_bytes_per_batch: int | None = None) -> DataFrame:
     """The topic as a streaming DataFrame of (kafka_partition, kafka_offset, kafka_ts, value).
 
     From Kafka, a first run starts at the topic's beginning, each micro-batch
     takes at most ``max_records_per_batch`` offsets and lost offsets fail the
     query; ``kafka_options`` may say otherwise. Offline, the folder holds
     Parquet files of topic records, however old, and each micro-batch takes
-    ``max_files_per_batch`` files.
+    ``max_files_per_batch`` files, or with ``max_bytes_per_batch`` as many files as
+    hold that much together, at least one. The latter keeps the number of micro-batches
+    in proportion to the records, however small the files are.
     """
     if kafka_options:
         options = kafka_source_options(kafka_options, max_records_per_batch)
         return kafka_records(spark.readStream.format("kafka").options(**options).load())
     if not folder:
         raise ValueError("give kafka_options or folder")
+    limit = (("maxFilesPerTrigger", max_files_per_batch) if max_bytes_per_batch is None
+             else ("maxBytesPerTrigger", max_bytes_per_batch))
     return (spark.readStream.schema(TOPIC_SCHEMA).option("maxFileAge", ANY_AGE)
-            .option("maxFilesPerTrigger", str(max_files_per_batch)).parquet(folder))
+            .option(limit[0], str(limit[1])).parquet(folder))

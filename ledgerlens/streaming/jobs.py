@@ -24,6 +24,8 @@ from ledgerlens.streaming import current
 from ledgerlens.streaming import pipeline as P
 
 DEFAULT_LATENESS = timedelta(hours=1)
+# Topic files that one micro-batch takes. Each micro-batch has fixed costs for its state and tables.
+BATCH_BYTES = 256 << 20
 
 
 def topic_glob(root: str, name: str = MESSAGES) -> str:
@@ -35,16 +37,16 @@ def topic_glob(root: str, name: str = MESSAGES) -> str:
     return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
-def raw_stream(spark: SparkSession, root: str, max_files_per_batch: int = 1) -> DataFrame:
+def raw_stream(spark: SparkSession, root: str, max_bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """The records of the topic table, as a stream."""
     pin_utc(spark)
     keep_stream_state_on_disk(spark)
-    return read_topic_stream(spark, folder=topic_glob(root), max_files_per_batch=max_files_per_batch)
+    return read_topic_stream(spark, folder=topic_glob(root), max_bytes_per_batch=max_bytes_per_batch)
 
 
-def topic_stream(spark: SparkSession, root: str, max_files_per_batch: int = 1) -> DataFrame:
+def topic_stream(spark: SparkSession, root: str, max_bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Valid transactions of the topic table, as a stream."""
-    return P.valid_stream(raw_stream(spark, root, max_files_per_batch))
+    return P.valid_stream(raw_stream(spark, root, max_bytes_per_batch))
 
 
 def ingest_transaction_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
