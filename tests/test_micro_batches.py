@@ -4,11 +4,16 @@ import os
 
 import pytest
 
+from ledgerlens.plans import inputs
 from ledgerlens.streaming import jobs
+from support import data_dir
 from test_topic_source import put
 
 JOBS = {
     "monitor_fraud_stream": jobs.monitor_fraud_stream,
+    "nightly_stream_and_reports": lambda spark, root, folder: jobs.run_nightly(
+        spark, jobs.topic_stream(spark, root), inputs.accounts(spark, data_dir("sf0.001")),
+        inputs.customers(spark, data_dir("sf0.001")), folder),
 }
 
 
