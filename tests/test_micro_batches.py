@@ -14,6 +14,7 @@ JOBS = {
     "nightly_stream_and_reports": lambda spark, root, folder: jobs.run_nightly(
         spark, jobs.topic_stream(spark, root), inputs.accounts(spark, data_dir("sf0.001")),
         inputs.customers(spark, data_dir("sf0.001")), folder),
+    "run_streaming_jobs": jobs.run_streaming_jobs,
 }
 
 
