@@ -15,6 +15,7 @@ JOBS = {
         spark, jobs.topic_stream(spark, root), inputs.accounts(spark, data_dir("sf0.001")),
         inputs.customers(spark, data_dir("sf0.001")), folder),
     "run_streaming_jobs": jobs.run_streaming_jobs,
+    "stream_fraud_detections": jobs.stream_fraud_detections,
 }
 
 
