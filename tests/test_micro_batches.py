@@ -16,6 +16,7 @@ JOBS = {
         inputs.customers(spark, data_dir("sf0.001")), folder),
     "run_streaming_jobs": jobs.run_streaming_jobs,
     "stream_fraud_detections": jobs.stream_fraud_detections,
+    "stream_account_activity": jobs.stream_account_activity,
 }
 
 
