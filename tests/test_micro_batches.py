@@ -17,6 +17,7 @@ JOBS = {
     "run_streaming_jobs": jobs.run_streaming_jobs,
     "stream_fraud_detections": jobs.stream_fraud_detections,
     "stream_account_activity": jobs.stream_account_activity,
+    "stream_daily_totals": jobs.stream_daily_totals,
 }
 
 
