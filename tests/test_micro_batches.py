@@ -18,6 +18,7 @@ JOBS = {
     "stream_fraud_detections": jobs.stream_fraud_detections,
     "stream_account_activity": jobs.stream_account_activity,
     "stream_daily_totals": jobs.stream_daily_totals,
+    "stream_daily_totals_lateness": jobs.stream_daily_totals_lateness,
 }
 
 
