@@ -19,6 +19,7 @@ JOBS = {
     "stream_account_activity": jobs.stream_account_activity,
     "stream_daily_totals": jobs.stream_daily_totals,
     "stream_daily_totals_lateness": jobs.stream_daily_totals_lateness,
+    "current_transactions": jobs.current_transactions,
 }
 
 
