@@ -44,10 +44,10 @@ def replace_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts as token ids with an end id."""
+    """Encode the texts as token ids with an end id, and decode these to what a model reads in them."""
     # Python workers still hold memory from the stages before, so this one remembers fewer words.
-    coded = encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"), decode=False, remembered=50_000)
-    return coded.drop("text", "decoded", "encoders_agree")
+    coded = encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"), remembered=50_000)
+    return coded.drop("text")
 
 
 STAGES = [

@@ -214,11 +214,11 @@ ADDED = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())),
                       T.StructField("encoders_agree", T.BooleanType())])
 
 
-def encode_pieces(df: DataFrame, model_path: str, text_column: str = "text", decode: bool = True,
+def encode_pieces(df: DataFrame, model_path: str, text_column: str = "text",
                   remembered: int = REMEMBERED) -> DataFrame:
     """Add ``ids`` (with an end id), ``decoded`` and ``encoders_agree`` to every row, in place of columns of these names.
 
-    Without ``decode``, ``decoded`` is null. Fewer ``remembered`` words take less memory and more time.
+    Fewer ``remembered`` words take less memory and more time.
 
     A null text counts as empty and gives the end id alone. Where the agenda and the
     library ever differ, ``encoders_agree`` is false and ``ids`` are the library's.
@@ -235,8 +235,7 @@ def encode_pieces(df: DataFrame, model_path: str, text_column: str = "text", dec
             ids, same = pieces.encode([text or "" for text in part.to_pylist()])
             encoded += ids
             agree += same
-            decoded += (pieces.library.decode([np.frombuffer(x, np.int32).tolist() for x in ids], num_threads=1)
-                        if decode else [None] * len(ids))
+            decoded += pieces.library.decode([np.frombuffer(x, np.int32).tolist() for x in ids], num_threads=1)
         ends = np.cumsum([0, *(len(x) // 4 for x in encoded)]).astype(np.int32)
         ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
         return [ids, pa.array(decoded, pa.string()), pa.array(agree, pa.bool_())]
