@@ -39,7 +39,7 @@ HEADER = struct.Struct("<6q")
 #: Ids after which a writer starts its next file.
 FILE_IDS = 4_000_000
 #: Encoded words after which a Python worker forgets those it has not met since the last time.
-REMEMBERED = 450_000
+REMEMBERED = 650_000
 #: Marks that are encoded apart from a letter before them when a word ends with one.
 ENDINGS = ".,;:!?"
 
@@ -138,9 +138,9 @@ class WordEncoder:
     """Encodes texts with the tokenizers library, each word once as long as it is remembered.
 
     A byte-level vocabulary with the usual split pattern never joins text across a
-    single space that stands between two other characters, so there a text falls
-    into independent words. Texts with other spacing and those that hold an added
-    token, such as an end mark, are encoded in one go.
+    single space, a line break or an empty line that stands between two other
+    characters, so there a text falls into independent words. Texts with other spacing
+    and those that hold an added token, such as an end mark, are encoded in one go.
     """
 
     def __init__(self, vocabulary: str):
@@ -157,6 +157,8 @@ class WordEncoder:
             self.sizes = np.array([len(self.library.id_to_token(i) or "")
                                    for i in range(self.library.get_vocab_size())])
         self.endings = dict(zip(ENDINGS, self._encode(list(ENDINGS)), strict=True))
+        line = self._encode(["\n"])[0]
+        self.breaks = {"\0\0\n": line, "\0\0\n\n": line * 2}
         self.known: dict[str, bytes | None] = {}
         self.older: dict[str, bytes | None] = {}
 
@@ -172,6 +174,13 @@ class WordEncoder:
                 yield data[at:cut]
                 at = cut
 
+    @staticmethod
+    def _split(text: str) -> list[str]:
+        """The words and line breaks of a text: words that no space comes before have a mark, line breaks two."""
+        if not ("\r" in text or "\t" in text or "\n\n\n" in text):  # else they stay inside the words
+            text = text.replace("\n", " \0\0\n \0").replace(" \0\0\n \0 \0\0\n \0", " \0\0\n\n \0")
+        return ("\0" + text).split(" ")
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, dtype=f"<u{self.width}").tobytes()
                 for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
@@ -181,8 +190,8 @@ class WordEncoder:
             return self._encode(texts)
         if len(self.known) > REMEMBERED:
             self.older, self.known = self.known, {}
-        split = [None if self.added(text) else ("\0" + text).split(" ")  # the mark: no space comes before the first word
-                 for text in texts]
+        self.known.update(self.breaks)
+        split = [None if self.added(text) else self._split(text) for text in texts]
         new = set().union(*filter(None, split)).difference(self.known)
         met = new.intersection(self.older)
         self.known.update((word, self.older[word]) for word in met)
@@ -195,7 +204,7 @@ class WordEncoder:
         self.known.update(zip(first, self._encode([word[1:] for word in first]), strict=True))
         self.known.update(zip(new, self._encode_words(new), strict=True))
         self.known.update((word, self.known[word[:-1]] + self.endings[word[-1]]) for word in ended)
-        self.known.update(dict.fromkeys([*spaced, *(word for word in first if word.strip() in ("\0", "") or word[-1].isspace())]))
+        self.known.update(dict.fromkeys([*spaced, *(word for word in first if not word[1:] or word[1].isspace() or word[-1].isspace())]))
         return [self._joined(text, words) for text, words in zip(texts, split, strict=True)]
 
     def _joined(self, text: str, words: list[str] | None) -> bytes:
