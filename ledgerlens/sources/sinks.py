@@ -64,15 +64,24 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return merged.unionByName(batches.where(F.col(BATCH_COLUMN) > merge.through))
 
 
-def _last_merge(spark: SparkSession, path: str) -> Row | None:
-    """The latest complete merge of a table: its folder and the last batch in it."""
+def read_batch(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame | None:
+    """What one batch wrote, from its own files, also after a merge; None if it wrote nothing."""
+    return _read_if_there(spark, f"{path}/{BATCH_COLUMN}={int(batch_id)}", schema)
+
+
+def _read_if_there(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
-        merges = spark.read.schema(MERGE_SCHEMA).parquet(f"{path}/{MERGES}")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    return merges.orderBy(F.desc("through")).first()
+
+
+def _last_merge(spark: SparkSession, path: str) -> Row | None:
+    """The latest complete merge of a table: its folder and the last batch in it."""
+    merges = _read_if_there(spark, f"{path}/{MERGES}", MERGE_SCHEMA)
+    return None if merges is None else merges.orderBy(F.desc("through")).first()
 
 
 def compact(spark: SparkSession, path: str, schema: T.StructType,

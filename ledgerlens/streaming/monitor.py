@@ -18,14 +18,17 @@ from __future__ import annotations
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.operators import fraud
 from ledgerlens.sources.schemas import ACTIVITY_SCHEMA, ALERT_SCHEMA, DETECTION_SCHEMA
-from ledgerlens.sources.sinks import BATCH_COLUMN, read_batches, write_batch_partition
+from ledgerlens.sources.sinks import BATCH_COLUMN, read_batch, read_batches, write_batch_partition
 
 LATEST_TIME = "latest_timestamp"
+# A batch's own activity files also hold the time from which its detections are dated.
+CHANGED_SCHEMA = T.StructType(ACTIVITY_SCHEMA.fields + [T.StructField(LATEST_TIME, T.TimestampType())])
 
 
 def monitor_tables(folder: str) -> dict[str, str]:
@@ -69,22 +72,23 @@ def send_alerts(detections: DataFrame, path: str, batch_id: int, cooldown: timed
 
 def monitor_batch(totals: DataFrame, batch_id: int, folder: str, *, max_count: int, max_amount: Decimal,
                   cooldown: timedelta, memory: timedelta = fraud.ALERT_MEMORY,
-                  processing_clock: bool = False) -> None:
+                  processing_clock: bool = False, session: SparkSession | None = None) -> None:
     """Write one micro-batch's activity, detections and alerts; an empty one writes nothing.
 
     A detection is timed by the account-day's latest event, or with
-    ``processing_clock`` by the time at which the batch is processed.
+    ``processing_clock`` by the time at which the batch is processed. Detections and
+    alerts are worked out in ``session``: a stream with state runs its micro-batches in one
+    without adaptive execution, which would write a small file per shuffle partition.
     """
-    tables = monitor_tables(folder)
-    flagged = fraud.flag_days(totals, max_count, max_amount).persist()
-    try:
-        if flagged.isEmpty():
-            return
-        write_batch_partition(flagged.select(*ACTIVITY_SCHEMA.fieldNames()), tables["activity"], batch_id)
-        record_detections(flagged, tables["detections"], batch_id,
-                          F.current_timestamp() if processing_clock else F.col(LATEST_TIME))
-    finally:
-        flagged.unpersist()
-    recorded = read_batches(totals.sparkSession, tables["detections"], DETECTION_SCHEMA).where(
-        F.col(BATCH_COLUMN) == batch_id)
-    send_alerts(recorded.drop(BATCH_COLUMN), tables["outbox"], batch_id, cooldown, memory)
+    spark, tables = session or totals.sparkSession, monitor_tables(folder)
+    # The totals come out of the stream's state, so they are computed once, by this write; the rest reads its files.
+    flagged = fraud.flag_days(totals, max_count, max_amount).select(*CHANGED_SCHEMA.fieldNames())
+    write_batch_partition(flagged, tables["activity"], batch_id)
+    changed = read_batch(spark, tables["activity"], CHANGED_SCHEMA, batch_id)
+    if changed is None:
+        return
+    record_detections(changed, tables["detections"], batch_id,
+                      F.current_timestamp() if processing_clock else F.col(LATEST_TIME))
+    recorded = read_batch(spark, tables["detections"], DETECTION_SCHEMA, batch_id)
+    if recorded is not None:
+        send_alerts(recorded, tables["outbox"], batch_id, cooldown, memory)

@@ -134,7 +134,7 @@ def monitor(tx: DataFrame, folder: str, checkpoint: str, *, max_count: int = fra
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         mon.monitor_batch(batch, batch_id, folder, max_count=max_count, max_amount=max_amount,
-                          cooldown=cooldown, processing_clock=processing_clock)
+                          cooldown=cooldown, processing_clock=processing_clock, session=spark)
 
     writer = (day_totals(tx, lateness).writeStream.outputMode("update").foreachBatch(deliver)
               .option("checkpointLocation", checkpoint))

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from ledgerlens.plans import inputs
-from ledgerlens.streaming import jobs
+from ledgerlens.streaming import jobs, monitor
 from support import data_dir
 from test_topic_source import put
 
@@ -43,3 +43,10 @@ def test_a_micro_batch_is_bounded_by_size(spark, tmp_path):
     tx = jobs.topic_stream(spark, str(tmp_path), max_bytes_per_batch=1)
     jobs.P.await_all(jobs.start_pipeline(tx, f"{tmp_path}/run"))
     assert micro_batches(f"{tmp_path}/run") == {"transactions": 3, "monitor": 3}
+
+
+def test_alerts_of_a_small_micro_batch_share_a_file(spark, tmp_path):
+    put(spark, f"{tmp_path}/txn_messages.parquet", [(f"A{i}", "2024-01-01T10:00:00", 20000.0) for i in range(50)])
+    assert jobs.monitor_fraud_stream(spark, str(tmp_path), folder=f"{tmp_path}/run").count() == 50
+    written = os.listdir(monitor.monitor_tables(f"{tmp_path}/run/tables")["outbox"] + "/batch_id=0")
+    assert len([f for f in written if f.endswith(".parquet")]) == 1
