@@ -139,11 +139,12 @@ def open_batch_table(spark: SparkSession, path: str, schema: T.StructType) -> tu
 def latest_per_key(df: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
     """The row of the highest batch id per key: an upsert table read back.
 
-    ``max_by`` merges across tasks, so no key's history is gathered whole.
-    ``batch_id`` may be among the ``columns`` to keep.
+    ``max_by`` merges across tasks, so no key's history is gathered whole. Each column
+    has its own: over numbers, flags and dates Spark then hashes the keys, where a
+    struct of them would make it sort all rows. ``batch_id`` may be among the ``columns``
+    to keep.
     """
-    latest = df.groupBy(*key).agg(F.max_by(F.struct(*columns), BATCH_COLUMN).alias("_l"))
-    return latest.select(*key, *[F.col(f"_l.{c}").alias(c) for c in columns])
+    return df.groupBy(*key).agg(*[F.max_by(c, BATCH_COLUMN).alias(c) for c in columns])
 
 
 def create_batch_table(spark: SparkSession, path: str, schema) -> None:

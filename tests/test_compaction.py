@@ -2,6 +2,7 @@
 
 import datetime as dt
 import tempfile
+from decimal import Decimal
 
 import pytest
 
@@ -74,6 +75,18 @@ def test_a_merge_that_stops_halfway_leaves_the_table_right(spark, table, schema,
     assert rows(sinks.read_batches(spark, table, schema)) == before
 
 
+def test_latest_totals_are_found_without_sorting_the_table(spark, capsys):
+    path = tempfile.mkdtemp(prefix="ledgerlens-latest-")
+    for batch_id, total in enumerate((Decimal("5.00"), None)):
+        totals = spark.createDataFrame([("A", DAY, batch_id + 1, total, False)], ACTIVITY_SCHEMA)
+        sinks.write_batch_partition(totals, path, batch_id)
+    latest = P.read_latest_totals(spark, path, flag=True)
+    assert rows(latest) == [("A", DAY, 2, None, False)]
+    latest.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_streams_resume_after_their_tables_are_compacted(spark):
     """Compacting between two runs gives the same tables, and account-days lose their replaced totals."""
     records = spark.read.parquet(f"{data_dir('sf0.001')}/txn_messages.parquet")
